@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # a lap time as m:ss.mmm, e.g. 1:27.452
-LAP_TIME_PATTERN = r"^(\d+):([0-5]\d)\.(\d{3})$"
+LAP_TIME_PATTERN = r"^(\d+):(\d{2})\.(\d{3})$"
 # a start time as HH:MM:SS, hours 00-23, minutes and seconds 00-59
 START_TIME_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 

@@ -25,6 +25,10 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
+# extracts keep text exactly: no trimming of blanks on write or read
+_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -36,7 +40,7 @@ class TableStore:
     def _write(self, name: str, df: DataFrame, run_id: str, fmt: str) -> None:
         writer = df.write.mode("errorifexists")
         if fmt == "csv":
-            writer.option("header", True).option("emptyValue", "").csv(self._path(name, run_id))
+            writer.options(**_CSV).csv(self._path(name, run_id))
         else:
             writer.parquet(self._path(name, run_id))
 
@@ -58,7 +62,7 @@ class TableStore:
     def _read_run(self, name: str, run_id: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
         path = self._path(name, run_id)
         if fmt == "csv":
-            reader = self.spark.read.option("header", True)
+            reader = self.spark.read.options(**_CSV)
             if schema is not None:
                 reader = reader.schema(schema)
             return reader.csv(path)

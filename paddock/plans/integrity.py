@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import full_name, is_valid_start_time, name_key
 from paddock.operators import checks
+from paddock.operators.relational import presence_flag
 from paddock.plans.feed import current_results
 from paddock.sources.store import TableStore
 from paddock.sources.tables import FEED_KEYS, Tables
@@ -299,39 +300,44 @@ SELECT entry_id, group_size FROM (
 
 # ---- file validation with quarantine -------------------------------------------------------------
 
+def _rule_rows(df: DataFrame, table: str, key: str, rules: list[tuple[str, object]]) -> DataFrame:
+    """(table_name, record_id, rule) for every rule whose condition holds, from one pass over ``df``."""
+    hits = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
+    return (
+        df.select(F.col(key).alias("record_id"), F.explode(hits).alias("rule"))
+        .filter(F.col("rule").isNotNull())
+        .select(F.lit(table).alias("table_name"), "record_id", "rule")
+    )
+
+
 def feed_violations(t: Tables) -> DataFrame:
-    """(table_name, record_id, rule) for every failing feed record, one row per distinct triple."""
-    fr = t.feed_results
-    parts = []
+    """(table_name, record_id, rule) for every failing feed record, one row per distinct triple.
+
+    Each table is read once: reference checks become presence flags from
+    left joins against the distinct parent keys, and every rule of the table
+    is evaluated on the same rows.
+    """
+    fr = t.feed_results.select("result_id", "driver_id", "race_id", "constructor_id", "number", "laps")
     for fk, parent, pk in RESULT_REFERENCES:
-        parts.append(
-            checks.orphan_rows(fr.select("result_id", fk), fk, getattr(t, parent), pk)
-            .select(F.lit("feed_results").alias("table_name"), F.col("result_id").alias("record_id"),
-                    F.lit("orphan_" + fk[:-3]).alias("rule"))
-        )
-    for c in ["number", "laps"]:
-        parts.append(
-            fr.filter((F.col(c) < SMALL_LOW) | (F.col(c) > SMALL_HIGH))
-            .select(F.lit("feed_results").alias("table_name"), F.col("result_id").alias("record_id"), F.lit(c + "_range").alias("rule"))
-        )
-    races = t.feed_races
-    parts.append(
-        checks.orphan_rows(races, "circuit_id", t.feed_circuits, "circuit_id")
-        .select(F.lit("feed_races").alias("table_name"), F.col("race_id").alias("record_id"), F.lit("orphan_circuit").alias("rule"))
-    )
-    parts.append(
-        races.filter(~is_valid_start_time("time"))
-        .select(F.lit("feed_races").alias("table_name"), F.col("race_id").alias("record_id"), F.lit("start_time").alias("rule"))
-    )
+        fr = presence_flag(fr, getattr(t, parent), fk, pk, "_has_" + fk)
+    result_rules = [
+        ("orphan_" + fk[:-3], F.col(fk).isNotNull() & ~F.col("_has_" + fk)) for fk, _, _ in RESULT_REFERENCES
+    ] + [(c + "_range", (F.col(c) < SMALL_LOW) | (F.col(c) > SMALL_HIGH)) for c in ["number", "laps"]]
+    races = presence_flag(t.feed_races.select("race_id", "circuit_id", "time"), t.feed_circuits, "circuit_id", "circuit_id", "_hc")
+    race_rules = [
+        ("orphan_circuit", F.col("circuit_id").isNotNull() & ~F.col("_hc")),
+        ("start_time", ~is_valid_start_time("time")),
+    ]
+    parts = [
+        _rule_rows(fr, "feed_results", "result_id", result_rules),
+        _rule_rows(races, "feed_races", "race_id", race_rules),
+    ]
     for table, key, text in [
         ("feed_circuits", "circuit_id", F.col("name")),
         ("feed_drivers", "driver_id", full_name("forename", "surname")),
         ("feed_constructors", "constructor_id", F.col("name")),
     ]:
-        parts.append(
-            getattr(t, table).filter(F.length(text) > MAX_TEXT)
-            .select(F.lit(table).alias("table_name"), F.col(key).alias("record_id"), F.lit("name_length").alias("rule"))
-        )
+        parts.append(_rule_rows(getattr(t, table), table, key, [("name_length", F.length(text) > MAX_TEXT)]))
     return _union(parts).distinct()
 
 

@@ -68,14 +68,16 @@ def warehouse_frames(t: Tables) -> dict[str, DataFrame]:
 
 def load_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build, check and write the keyed local warehouse; returns the results table."""
-    frames = {k: v.checkpoint(eager=True) if k != "wh_positions" else v for k, v in warehouse_frames(Tables(spark, sf_dir)).items()}
+    store = TableStore(spark)
+    staged = store.stage(warehouse_frames(Tables(spark, sf_dir)))
+    frames = staged.frames
     for table, key in [("wh_seasons", "season_id"), ("wh_tracks", "track_id"), ("wh_teams", "team_id"),
                        ("wh_drivers", "driver_id"), ("wh_races", "race_id"), ("wh_positions", "position_id"),
                        ("wh_results", "entry_id")]:
         require_primary_key(frames[table], key, table)
     require_unique(frames["wh_seasons"], ["season_year"], "wh_seasons")
     require_unique(frames["wh_races"], ["season_id", "track_id", "race_day"], "wh_races")
-    return TableStore(spark).write_tables(frames)["wh_results"]
+    return store.commit(staged)["wh_results"]
 
 
 LOAD_WAREHOUSE_SQL = """
@@ -116,10 +118,11 @@ def merge_history(spark: SparkSession, sf_dir: str) -> DataFrame:
         "history_rejected_constructors": rej_teams, "history_colliding_races": collisions,
         "history_untranslatable_results": merging.unmapped_frame(t),
     }
-    frames = {k: v.checkpoint(eager=True) for k, v in frames.items()}
-    require_unique(frames["history_tracks"], ["track_name"], "history_tracks")
-    require_primary_key(frames["history_races"], "race_id", "history_races")
-    return TableStore(spark).write_tables(frames)["history_results"]
+    store = TableStore(spark)
+    staged = store.stage(frames)
+    require_unique(staged.frames["history_tracks"], ["track_name"], "history_tracks")
+    require_primary_key(staged.frames["history_races"], "race_id", "history_races")
+    return store.commit(staged)["history_results"]
 
 
 def rekey_to_feed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -148,10 +151,11 @@ def rekey_to_feed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
         .select("entry_id", "race_id", "track_id", "season_year", "race_day", "driver_full_name", "team_name",
                 "car_number", "quali_position", "start_position", "finish_position")
     )
-    require_primary_key(tracks, "track_id", "feed_tracks")
-    require_primary_key(races, "race_id", "feed_races")
-    out = TableStore(spark).write_tables({"feed_keyed_tracks": tracks, "feed_keyed_races": races, "feed_keyed_results": entries})
-    return out["feed_keyed_results"]
+    store = TableStore(spark)
+    staged = store.stage({"feed_keyed_tracks": tracks, "feed_keyed_races": races, "feed_keyed_results": entries})
+    require_primary_key(staged.frames["feed_keyed_tracks"], "track_id", "feed_keyed_tracks")
+    require_primary_key(staged.frames["feed_keyed_races"], "race_id", "feed_keyed_races")
+    return store.commit(staged)["feed_keyed_results"]
 
 
 EXTRACTS = {

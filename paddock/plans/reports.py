@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions import int_avg, name_key
+from paddock.functions import int_avg, int_avg_of, name_key
 from paddock.plans.feed import current_results, driver_names, points_scale, races_with_circuits
 from paddock.sources.store import TableStore
 from paddock.sources.tables import Tables
@@ -36,20 +36,28 @@ def _scored(t: Tables) -> DataFrame:
 
 
 def avg_start_by_track(spark: SparkSession, sf_dir: str, cutoff: str = "2019-01-01") -> DataFrame:
-    """Integer average start slot per driver name and track short name, races from ``cutoff`` on."""
+    """Integer average start slot per driver name and track short name, races from ``cutoff`` on.
+
+    Sums and counts are first taken per (driver id, circuit id), a hash
+    aggregation on numbers that shrinks the facts to one row per pair before
+    any name is attached; names and their keys only meet the reduced rows.
+    """
     t = Tables(spark, sf_dir)
     races = races_with_circuits(t).filter(F.col("date") >= F.lit(dt.date.fromisoformat(cutoff)))
-    rows = (
+    per_pair = (
         current_results(t).select("driver_id", "race_id", "grid")
-        .join(driver_names(t), "driver_id")
-        .join(races.select("race_id", "circuit_ref"), "race_id")
+        .join(races.select("race_id", "circuit_id"), "race_id")
+        .groupBy("driver_id", "circuit_id")
+        .agg(F.sum(F.col("grid").cast("long")).alias("_s"), F.count("grid").alias("_n"))
     )
+    circuits = t.feed_circuits.select("circuit_id", "circuit_ref")
+    named = per_pair.join(driver_names(t), "driver_id").join(circuits, "circuit_id")
     return (
-        rows.groupBy(name_key("driver_full_name").alias("_dk"), name_key("circuit_ref").alias("_tk"))
+        named.groupBy(name_key("driver_full_name").alias("_dk"), name_key("circuit_ref").alias("_tk"))
         .agg(
             F.min("driver_full_name").alias("driver_full_name"),
             F.min("circuit_ref").alias("track_name"),
-            int_avg("grid").alias("avg_start"),
+            int_avg_of(F.sum("_s"), F.sum("_n")).alias("avg_start"),
         )
         .drop("_dk", "_tk")
     )
@@ -68,12 +76,17 @@ GROUP BY lower(trim(d.driver_full_name)), lower(trim(c.circuit_ref))
 
 
 def driver_starts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Entries per driver name key, namesakes added together, most entries first."""
+    """Entries per driver name key, namesakes added together, most entries first.
+
+    Entries are counted per driver id first (a hash aggregation), so the
+    name-key grouping only sees one row per driver.
+    """
     t = Tables(spark, sf_dir)
-    rows = current_results(t).select("driver_id").join(driver_names(t), "driver_id")
+    per_driver = current_results(t).groupBy("driver_id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = per_driver.join(driver_names(t), "driver_id")
     return (
         rows.groupBy(name_key("driver_full_name").alias("_k"))
-        .agg(F.min("driver_full_name").alias("driver_full_name"), F.count(F.lit(1)).alias("driver_starts"))
+        .agg(F.min("driver_full_name").alias("driver_full_name"), F.sum("_n").alias("driver_starts"))
         .drop("_k")
         .orderBy(F.col("driver_starts").desc(), F.col("driver_full_name"))
     )

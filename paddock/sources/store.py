@@ -10,6 +10,7 @@ ever sees a partial table, and nothing is deleted or overwritten in place.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ _COMMIT_SCHEMA = T.StructType([
 _CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+@dataclass
+class StagedRun:
+    run_id: str
+    fmt: str
+    frames: dict[str, DataFrame]
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -44,17 +52,26 @@ class TableStore:
         else:
             writer.parquet(self._path(name, run_id))
 
-    def write_tables(self, tables: dict[str, DataFrame], fmt: str = "parquet") -> dict[str, DataFrame]:
-        """Write all tables of one run, then commit them together; return them read back."""
+    def stage(self, tables: dict[str, DataFrame], fmt: str = "parquet") -> "StagedRun":
+        """Write the tables of one run without committing them; returns them read back from storage."""
         run_id = new_run_id()
         for name, df in tables.items():
             self._write(name, df, run_id, fmt)
+        frames = {name: self._read_run(name, run_id, fmt, tables[name].schema) for name in tables}
+        return StagedRun(run_id, fmt, frames)
+
+    def commit(self, run: "StagedRun") -> dict[str, DataFrame]:
+        """Make every table of a staged run visible at once, by one append to the commit log."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(name, run_id, fmt, now) for name in tables]
+        rows = [(name, run.run_id, run.fmt, now) for name in run.frames]
         self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
-        return {name: self._read_run(name, run_id, fmt, tables[name].schema) for name in tables}
+        return run.frames
+
+    def write_tables(self, tables: dict[str, DataFrame], fmt: str = "parquet") -> dict[str, DataFrame]:
+        """Write all tables of one run, then commit them together; return them read back."""
+        return self.commit(self.stage(tables, fmt))
 
     def write_table(self, name: str, df: DataFrame, fmt: str = "parquet") -> DataFrame:
         return self.write_tables({name: df}, fmt)[name]

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.session import checkpoint_dir
+from paddock.session import cut_lineage
 
 
 def latest_links(
@@ -38,22 +38,18 @@ def resolve_chains(links: DataFrame) -> DataFrame:
     over n duplicates; a duplicate still pointing at a duplicate after that
     lies on, or leads into, a cycle: it keeps itself and hops is NULL.
     """
-    spark = links.sparkSession
-    checkpoint_dir(spark)
-    state = links.select(F.col("dup"), F.col("surv").alias("cur"), F.lit(1).alias("hops")).checkpoint(eager=True)
-    dups = links.select(F.col("dup").alias("_d")).distinct().checkpoint(eager=True)
+    state = cut_lineage(links.select(F.col("dup"), F.col("surv").alias("cur"), F.lit(1).alias("hops")))
+    dups = cut_lineage(links.select(F.col("dup").alias("_d")).distinct())
     n = dups.count()
     rounds = math.ceil(math.log2(max(n, 1))) + 1
     for _ in range(rounds):
         nxt = state.alias("b").select(F.col("dup").alias("_bd"), F.col("cur").alias("_bc"), F.col("hops").alias("_bh"))
-        state = (
-            state.join(nxt, F.col("cur") == F.col("_bd"), "left")
-            .select(
+        state = cut_lineage(
+            state.join(nxt, F.col("cur") == F.col("_bd"), "left").select(
                 "dup",
                 F.coalesce(F.col("_bc"), F.col("cur")).alias("cur"),
                 (F.col("hops") + F.coalesce(F.col("_bh"), F.lit(0))).alias("hops"),
             )
-            .checkpoint(eager=True)
         )
         if state.join(dups, F.col("cur") == F.col("_d"), "left_semi").isEmpty():
             break
@@ -82,18 +78,16 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_r
     changes.  Work per round is a join and an aggregation keyed by node, so a
     large component is spread over all tasks rather than held by one.
     """
-    spark = edges.sparkSession
-    checkpoint_dir(spark)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
-    und = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint(eager=True)
-    labels = und.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    und = cut_lineage(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    labels = cut_lineage(und.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         cand = und.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "label")
         step = labels.unionByName(cand).groupBy("node").agg(F.min("label").alias("label"))
         jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
         )
-        new = jump.checkpoint(eager=True)
+        new = cut_lineage(jump)
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old"))
         labels = new
         if changed.isEmpty():

@@ -7,6 +7,7 @@ no table that a reader could pick up.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -109,19 +110,21 @@ def merge_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     drivers, rej_drivers = merging.merge_drivers_frames(t)
     teams, rej_teams = merging.merge_teams_frames(t)
     races, collisions = merging.merge_races_frames(t)
-    results = merging.merge_results_frame(t).join(
+    flagged = merging.flagged_current_results(t).persist(StorageLevel.MEMORY_AND_DISK)
+    results = merging.merge_results_frame(t, flagged).join(
         races.select("season_year", "track_key", F.col("race_id").alias("race_id")), ["season_year", "track_key"], "left"
     )
     frames = {
         "history_tracks": tracks, "history_drivers": drivers, "history_teams": teams, "history_races": races,
         "history_results": results, "history_rejected_circuits": rej_circuits, "history_rejected_drivers": rej_drivers,
         "history_rejected_constructors": rej_teams, "history_colliding_races": collisions,
-        "history_untranslatable_results": merging.unmapped_frame(t),
+        "history_untranslatable_results": merging.unmapped_frame(t, flagged),
     }
     store = TableStore(spark)
     staged = store.stage(frames)
     require_unique(staged.frames["history_tracks"], ["track_name"], "history_tracks")
     require_primary_key(staged.frames["history_races"], "race_id", "history_races")
+    flagged.unpersist()
     return store.commit(staged)["history_results"]
 
 

@@ -66,22 +66,23 @@ FROM n LEFT JOIN r ON n.driver_id = r.dup LEFT JOIN n s ON s.driver_id = r.final
 """
 
 
-def repointed_results(t: Tables) -> DataFrame:
+def repointed_results(t: Tables, resolved: DataFrame) -> DataFrame:
     """Current feed rows with driver_id replaced by its final survivor (old id kept as old_driver_id)."""
     cur = current_results(t).withColumn("old_driver_id", F.col("driver_id"))
-    return repoint(cur, "driver_id", resolved_merge_list(t))
+    return repoint(cur, "driver_id", resolved)
 
 
-def _drivers_without_fused(t: Tables) -> DataFrame:
-    fused = resolved_merge_list(t).filter(F.col("final") != F.col("dup")).select(F.col("dup").alias("driver_id"))
+def _drivers_without_fused(t: Tables, resolved: DataFrame) -> DataFrame:
+    fused = resolved.filter(F.col("final") != F.col("dup")).select(F.col("dup").alias("driver_id"))
     return t.feed_drivers.join(fused, "driver_id", "left_anti")
 
 
 def merge_driver_entities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every current result repointed from a duplicate driver to its final survivor; writes drivers minus duplicates."""
     t = Tables(spark, sf_dir)
-    rows = repointed_results(t).select("result_id", "old_driver_id", "driver_id")
-    out = TableStore(spark).write_tables({"entity_results": rows, "entity_drivers": _drivers_without_fused(t)})
+    resolved = resolved_merge_list(t)
+    rows = repointed_results(t, resolved).select("result_id", "old_driver_id", "driver_id")
+    out = TableStore(spark).write_tables({"entity_results": rows, "entity_drivers": _drivers_without_fused(t, resolved)})
     return out["entity_results"]
 
 
@@ -100,8 +101,9 @@ def repair_driver_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     duplicates as one committed run.
     """
     t = Tables(spark, sf_dir)
-    repaired = consolidate(repointed_results(t), ["driver_id", "race_id", "constructor_id", "number"], _REPAIR_MEASURES)
-    out = TableStore(spark).write_tables({"repaired_results": repaired, "repaired_drivers": _drivers_without_fused(t)})
+    resolved = resolved_merge_list(t)
+    repaired = consolidate(repointed_results(t, resolved), ["driver_id", "race_id", "constructor_id", "number"], _REPAIR_MEASURES)
+    out = TableStore(spark).write_tables({"repaired_results": repaired, "repaired_drivers": _drivers_without_fused(t, resolved)})
     return out["repaired_results"]
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.paddock.outputDir"
 
@@ -55,3 +56,17 @@ def output_dir(spark: SparkSession) -> str:
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and return a DataFrame reading it.
+
+    The rows are cached first, so the checkpoint write reads them from the
+    cache instead of computing the plan a second time; the cache is dropped
+    once the checkpoint exists.
+    """
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

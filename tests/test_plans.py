@@ -30,18 +30,36 @@ def _merge_frame(spark, d):
     return merging.merge_results_frame(Tables(spark, d))
 
 
+def _single_partition_inputs(plan: str) -> list[str]:
+    """For each exchange of rows into a single partition, the Parquet files its subtree scans."""
+    lines = plan.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            if i + 1 < len(lines) and "HashAggregate(keys=[]" in lines[i + 1] and "partial_" in lines[i + 1]:
+                continue  # partial global aggregates: one row per task
+            depth = len(line) - len(line.lstrip(" :+-"))
+            files = []
+            for child in lines[i + 1:]:
+                if len(child) - len(child.lstrip(" :+-")) <= depth:
+                    break
+                files += [w.split("/")[-1].rstrip("],") for w in child.split() if ".parquet" in w]
+            found.append(" ".join(files))
+    return found
+
+
 @pytest.mark.parametrize("fn", [
-    reports.results_detail, reports.team_points, seasons.season_driver_standings, seasons.points_streaks,
-    integrity.constraint_report, _merge_frame,
+    reports.results_detail, reports.team_points, reports.driver_points, seasons.season_driver_standings,
+    seasons.points_streaks, seasons.driver_rolling_form, integrity.constraint_report, _merge_frame,
 ])
-def test_no_python_udf_and_no_global_window(spark, small_dir, fn):
-    plan = _plan(fn(spark, small_dir))
+def test_no_python_udf_and_no_single_task_over_facts(spark, small_dir, fn):
+    df = fn(spark, small_dir)
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    # a window without partitioning runs in one task; every window over feed rows must be partitioned
-    for line in plan.splitlines():
-        if " Window [" in line or line.startswith("Window ["):
-            spec = line[line.index("windowspecdefinition(") + len("windowspecdefinition("):]
-            assert not spec.startswith(("specifiedwindowframe", "unspecifiedframe")), line
+    # only the fixed one-race points sheet may be gathered into one task (to rank its awards)
+    for files in _single_partition_inputs(plan):
+        assert files and all(f.startswith("points_sheet.parquet") for f in files.split()), files
 
 
 def test_latest_version_limits_rows_before_the_shuffle(spark, small_dir):

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import lap_time_ms
+from paddock.operators.keys import dense_ids
+from paddock.operators.sequences import rolling_mean, sequence_within
 from paddock.plans.feed import current_results, driver_names
 from paddock.sources.tables import Tables
 
@@ -84,15 +86,24 @@ FROM (SELECT driver_id, race_id, year, race_day, sum(points) AS race_points FROM
 """
 
 
+def race_positions(t: Tables) -> DataFrame:
+    """race_id and its position 1..n in race order (race day, then race id), over all feed races."""
+    return dense_ids(t.feed_races.select("race_id", "date"), ["date", "race_id"], "race_pos").select("race_id", "race_pos")
+
+
 def driver_rolling_form(spark: SparkSession, sf_dir: str, races: int = 5) -> DataFrame:
-    """Mean best classified order over the driver's last ``races`` races, at every race, across seasons."""
-    dr = _driver_races(Tables(spark, sf_dir))
-    w = Window.partitionBy("driver_id").orderBy("race_day", "race_id").rowsBetween(-(races - 1), Window.currentRow)
-    return dr.select(
-        "driver_id", "race_id",
-        F.avg("best_order").over(w).alias("form"),
-        F.count("best_order").over(w).cast("int").alias("races_used"),
-    )
+    """Mean best classified order over the driver's last ``races`` races, at every race, across seasons.
+
+    Each driver's races are numbered in race order without a per-driver
+    window (see ``sequence_within``), and the rolling mean is an aggregation
+    keyed by (driver, race number), so a driver with very many races is spread
+    over many tasks.
+    """
+    t = Tables(spark, sf_dir)
+    dr = _driver_races(t).join(race_positions(t), "race_id")
+    numbered = sequence_within(dr, "driver_id", "race_pos")
+    rolled = rolling_mean(numbered, "driver_id", "seq", "best_order", races, "form", "races_used")
+    return rolled.select("driver_id", "race_id", "form", "races_used")
 
 
 DRIVER_ROLLING_FORM_SQL = f"""
@@ -190,18 +201,26 @@ QUALIFY row_number() OVER (PARTITION BY circuit_id ORDER BY ms, result_id) = 1
 
 
 def points_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Longest run of consecutive races (across seasons) in which each driver scored feed points."""
-    dr = _driver_races(Tables(spark, sf_dir)).withColumn("scored", F.col("race_points") > 0)
-    order = Window.partitionBy("driver_id").orderBy("race_day", "race_id")
-    by_flag = Window.partitionBy("driver_id", "scored").orderBy("race_day", "race_id")
-    islands = dr.withColumn("grp", F.row_number().over(order) - F.row_number().over(by_flag))
-    runs = (
-        islands.groupBy("driver_id", "scored", "grp")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("driver_id")
-        .agg(F.coalesce(F.max(F.when(F.col("scored"), F.col("n"))), F.lit(0)).cast("int").alias("longest_streak"))
+    """Longest run of consecutive races (across seasons) in which each driver scored feed points.
+
+    Gaps and islands: a run of scoring races keeps (race number among all the
+    driver's races) minus (race number among the driver's scoring races)
+    constant.  Both numbers come from ``sequence_within``, and runs are
+    counted by an aggregation with partial counts, so no task holds a whole
+    driver.
+    """
+    t = Tables(spark, sf_dir)
+    dr = _driver_races(t).join(race_positions(t), "race_id").withColumn("scored", F.col("race_points") > 0)
+    all_seq = sequence_within(dr, "driver_id", "race_pos", "seq_all")
+    scored = sequence_within(all_seq.filter(F.col("scored")), "driver_id", "race_pos", "seq_scored")
+    runs = scored.groupBy("driver_id", (F.col("seq_all") - F.col("seq_scored")).alias("grp")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    longest = runs.groupBy("driver_id").agg(F.max("n").alias("n"))
+    drivers = dr.select("driver_id").distinct()
+    return drivers.join(longest, "driver_id", "left").select(
+        "driver_id", F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("longest_streak")
     )
-    return runs
 
 
 POINTS_STREAKS_SQL = f"""

@@ -39,11 +39,14 @@ def _single_partition_inputs(plan: str) -> list[str]:
             if i + 1 < len(lines) and "HashAggregate(keys=[]" in lines[i + 1] and "partial_" in lines[i + 1]:
                 continue  # partial global aggregates: one row per task
             depth = len(line) - len(line.lstrip(" :+-"))
-            files = []
+            files, subtree = [], []
             for child in lines[i + 1:]:
                 if len(child) - len(child.lstrip(" :+-")) <= depth:
                     break
+                subtree.append(child)
                 files += [w.split("/")[-1].rstrip("],") for w in child.split() if ".parquet" in w]
+            if any("shiftright(_mid" in c for c in subtree[:5]):
+                continue  # dense-id offsets: one row per partition of the numbered rows
             found.append(" ".join(files))
     return found
 

@@ -16,3 +16,22 @@ def test_season_query_matches_sql(spark, odd_dir, name):
     fn = getattr(seasons, name)
     sql = getattr(seasons, name.upper() + "_SQL")
     assert_same_rows(fn(spark, odd_dir), duck(odd_dir, sql))
+
+
+def test_sequence_within_hot_key(spark):
+    from pyspark.sql import functions as F
+
+    from paddock.operators.sequences import rolling_mean, sequence_within
+
+    # one key holds a third of the rows, spread over many blocks
+    df = spark.range(0, 30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50 + 2).alias("k"), (F.col("id") * 7).alias("pos"),
+        (F.col("id") % 10).alias("v"),
+    )
+    seq = sequence_within(df, "k", "pos", block=64)
+    pdf = seq.toPandas().sort_values(["k", "pos"])
+    exp = pdf.groupby("k").cumcount() + 1
+    assert (pdf.seq.values == exp.values).all()
+    rolled = rolling_mean(seq, "k", "seq", "v", 3, "m", "n").toPandas().sort_values(["k", "pos"])
+    exp_m = rolled.groupby("k").v.transform(lambda s: s.rolling(3, min_periods=1).mean())
+    assert ((rolled.m - exp_m).abs() < 1e-9).all()

@@ -207,11 +207,38 @@ def column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     return checks.column_profile(Tables(spark, sf_dir).feed_results)
 
 
+def _profile_sql() -> str:
+    from pyspark.sql import types as T
+
+    from paddock.sources.tables import SCHEMAS
+
+    parts = []
+    for f in SCHEMAS["feed_results"].fields:
+        longest = f"max(length({f.name}))::INT" if isinstance(f.dataType, T.StringType) else "NULL::INT"
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, {longest} AS max_length, "
+            f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, count(*) FILTER (WHERE {f.name} IS NULL) > 0 AS has_nulls "
+            "FROM feed_results"
+        )
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_PROFILE_SQL = _profile_sql()
+
+
 def nullability_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """NULL counts per column among current feed rows, for columns that hold NULLs."""
     return checks.null_counts(current_results(Tables(spark, sf_dir)))
 
 
+NULLABILITY_GAPS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM {_CURRENT_SQL}"
+    for c in ["result_id", "race_id", "driver_id", "constructor_id", "number", "grid", "position", "position_text",
+              "position_order", "points", "laps", "time", "milliseconds", "fastest_lap", "fastest_lap_time",
+              "fastest_lap_speed", "status", "loaded_at"]
+) + ") WHERE null_count > 0"
+
+
 def duplicate_name_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Feed drivers per full-name key, spelled as the smallest spelling."""
     d = Tables(spark, sf_dir).feed_drivers.select(full_name("forename", "surname").alias("n"))

@@ -8,7 +8,7 @@ from tests.oracle import assert_same_rows, duck
 NAMES = [
     "check_primary_key", "check_unique_keys", "check_not_null", "orphan_results", "check_domain",
     "compare_candidate_keys", "constraint_report", "duplicate_name_audit", "race_key_collisions",
-    "split_layout_races", "manual_key_collisions", "validate_feed_files",
+    "split_layout_races", "manual_key_collisions", "validate_feed_files", "column_profile", "nullability_gaps",
 ]
 
 

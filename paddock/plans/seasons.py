@@ -30,7 +30,8 @@ def _rows(t: Tables, *cols: str) -> DataFrame:
     return cur.join(races, "race_id")
 
 
-def _standings(rows: DataFrame, entity: str) -> DataFrame:
+def standings(rows: DataFrame, entity: str) -> DataFrame:
+    """Per (year, entity): points, wins and rank within the year (equal points share a rank)."""
     agg = rows.groupBy("year", entity).agg(
         F.sum("points").alias("points"), F.count_if(F.col("position") == 1).alias("wins")
     )
@@ -40,7 +41,7 @@ def _standings(rows: DataFrame, entity: str) -> DataFrame:
 
 def season_driver_standings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per season and driver: feed points, wins and rank (equal points share a rank)."""
-    return _standings(_rows(Tables(spark, sf_dir), "race_id", "driver_id", "points", "position"), "driver_id")
+    return standings(_rows(Tables(spark, sf_dir), "race_id", "driver_id", "points", "position"), "driver_id")
 
 
 SEASON_DRIVER_STANDINGS_SQL = f"""
@@ -52,7 +53,7 @@ FROM (SELECT year, driver_id, sum(points) AS points, count(*) FILTER (WHERE posi
 
 def season_team_standings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per season and constructor: feed points over all its cars, wins and rank."""
-    return _standings(_rows(Tables(spark, sf_dir), "race_id", "constructor_id", "points", "position"), "constructor_id")
+    return standings(_rows(Tables(spark, sf_dir), "race_id", "constructor_id", "points", "position"), "constructor_id")
 
 
 SEASON_TEAM_STANDINGS_SQL = SEASON_DRIVER_STANDINGS_SQL.replace("driver_id", "constructor_id")
@@ -379,3 +380,45 @@ SELECT CAST(floor(year / 10) * 10 AS INT) AS decade,
        count(*) AS rows, power(corr(grid, position_order), 2) AS r2
 FROM {_ROWS_SQL} WHERE grid > 0 GROUP BY 1 HAVING count(DISTINCT grid) >= 2
 """
+
+
+def constructor_reliability_by_season(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per season and constructor: entries, unclassified entries, their share, and the season's share.
+
+    Shows which teams retired more often than the field in a given year.
+    """
+    rows = _rows(Tables(spark, sf_dir), "race_id", "constructor_id", "position")
+    per = rows.groupBy("year", "constructor_id").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if(F.col("position").isNull()).alias("unclassified")
+    )
+    season = per.groupBy("year").agg((F.sum("unclassified") / F.sum("entries")).alias("season_rate"))
+    return per.join(season, "year").select(
+        "year", "constructor_id", "entries", "unclassified", (F.col("unclassified") / F.col("entries")).alias("rate"),
+        "season_rate",
+    )
+
+
+CONSTRUCTOR_RELIABILITY_BY_SEASON_SQL = f"""
+WITH p AS (SELECT year, constructor_id, count(*) AS entries, count(*) FILTER (WHERE position IS NULL) AS unclassified
+           FROM {_ROWS_SQL} GROUP BY year, constructor_id)
+SELECT year, constructor_id, entries, unclassified, unclassified::DOUBLE / entries AS rate,
+       sum(unclassified) OVER (PARTITION BY year)::DOUBLE / sum(entries) OVER (PARTITION BY year) AS season_rate
+FROM p
+"""
+
+
+def pole_conversion_by_circuit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per circuit: races with a classified winner, how many were won from the first start slot, and the share."""
+    rows = _rows(Tables(spark, sf_dir), "race_id", "grid", "position")
+    winners = rows.filter(F.col("position") == 1)
+    return winners.groupBy("circuit_id").agg(
+        F.count_distinct("race_id").alias("races"),
+        F.count_distinct(F.when(F.col("grid") == 1, F.col("race_id"))).alias("won_from_pole"),
+    ).withColumn("pole_share", F.col("won_from_pole") / F.col("races"))
+
+
+POLE_CONVERSION_BY_CIRCUIT_SQL = f"""
+SELECT circuit_id, count(DISTINCT race_id) AS races, count(DISTINCT CASE WHEN grid = 1 THEN race_id END) AS won_from_pole,
+       count(DISTINCT CASE WHEN grid = 1 THEN race_id END)::DOUBLE / count(DISTINCT race_id) AS pole_share
+FROM {_ROWS_SQL} WHERE position = 1 GROUP BY circuit_id
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.operators.relational import latest_versions
-from paddock.plans.seasons import SEASON_DRIVER_STANDINGS_SQL, _standings
+from paddock.plans.seasons import SEASON_DRIVER_STANDINGS_SQL, standings
 from paddock.session import checkpoint_dir, output_dir
 from paddock.sources.store import TableStore
 from paddock.sources.tables import SCHEMAS, Tables
@@ -101,7 +101,7 @@ def live_standings_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     cur = stream_current_results(spark, sf_dir, name="live_standings_stream")
     races = Tables(spark, sf_dir).feed_races.select("race_id", "year")
     rows = cur.select("race_id", "driver_id", "points", "position").join(races, "race_id")
-    return _standings(rows, "driver_id")
+    return standings(rows, "driver_id")
 
 
 # the stream's final standings equal the batch standings over the whole table

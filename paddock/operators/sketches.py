@@ -47,11 +47,10 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float = 0.001) -
         _summarize(key, k), "item long, cnt long, n long"
     )
     totals = summaries.groupBy("item").agg(F.sum("cnt").alias("est_rows"), F.sum("n").alias("_n"))
-    n_all = totals.filter(F.col("item").isNull()).select(F.col("_n").alias("_total"))
-    est = totals.filter(F.col("item").isNotNull()).select("item", "est_rows")
-    # the total is one row, so this join pairs every estimate with it
+    # the row count arrives with the summaries; it is a single number
+    n_all = totals.filter(F.col("item").isNull()).select("_n").first()
+    n = 0 if n_all is None or n_all[0] is None else int(n_all[0])
     return (
-        est.join(F.broadcast(n_all), F.lit(True))
-        .filter(F.col("est_rows") > (share - error) * F.col("_total"))
+        totals.filter(F.col("item").isNotNull() & (F.col("est_rows") > F.lit((share - error) * n)))
         .select(F.col("item").alias(key), "est_rows")
     )

@@ -129,7 +129,7 @@ class LateRowAudit:
     the last load time, and the newest race date before that load time),
     written with each batch's counts in one file, keyed by batch id, so a
     replayed batch is recognised and counted once.  Within a batch the running
-    maximum is taken over its distinct load times.
+    maximum is taken over its distinct load times, in hour blocks.
     """
 
     def __init__(self, spark: SparkSession, races: DataFrame, source: str, days: int = 30):
@@ -163,13 +163,22 @@ class LateRowAudit:
         last_ts = st["last_ts"] if st else None
         before_last = st["max_before_last"] if st else None
         rows = batch.select("race_id", "loaded_at").join(self.races, "race_id")
-        per_ts = rows.groupBy("loaded_at").agg(F.max("race_day").alias("mx"))
-        # distinct load times of one micro-batch, bounded by the trigger size
-        w = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        per_ts = rows.groupBy("loaded_at").agg(F.max("race_day").alias("mx")).withColumn(
+            "_hour", F.date_trunc("hour", "loaded_at")
+        )
+        # newest race among earlier load times: earlier hours (one row per hour of the batch), then
+        # earlier load times within the same hour (a window partitioned by hour)
+        hours = per_ts.groupBy("_hour").agg(F.max("mx").alias("_hmx"))
+        before_hour = hours.withColumn(
+            "_bh", F.max("_hmx").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1))
+        ).select("_hour", "_bh")
+        within = Window.partitionBy("_hour").orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
         earlier = F.lit(max_all) if last_ts is None else F.when(
             F.col("loaded_at") > F.lit(last_ts), F.lit(max_all)
         ).otherwise(F.lit(before_last))
-        prev = per_ts.withColumn("prev", F.greatest(F.max("mx").over(w), earlier.cast("date")))
+        prev = per_ts.join(before_hour, "_hour").withColumn(
+            "prev", F.greatest(F.max("mx").over(within), F.col("_bh"), earlier.cast("date"))
+        )
         flagged = rows.join(prev.select("loaded_at", "prev"), "loaded_at")
         late = flagged.filter(F.datediff(F.col("prev"), F.col("race_day")) > self.days)
         counts = late.groupBy("year").agg(F.count(F.lit(1)).alias("late_rows"))

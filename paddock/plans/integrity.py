@@ -165,28 +165,68 @@ COMPARE_CANDIDATE_KEYS_SQL = " UNION ALL ".join(
 )
 
 
+RULE_TYPES = {
+    **{f"pk_{table}": "primary_key" for table in FEED_KEYS},
+    "uk_results": "unique",
+    "nn_required": "not_null",
+    **{f"fk_results_{fk[:-3]}": "foreign_key" for fk, _, _ in RESULT_REFERENCES},
+    "fk_races_circuit": "foreign_key",
+    "domain": "domain",
+}
+
+
+def _counts(df: DataFrame, counts: dict[str, object]) -> DataFrame:
+    """(rule_name, violations) rows from one aggregation over ``df`` with one column per rule."""
+    one = df.agg(*[c.alias(name) for name, c in counts.items()])
+    pairs = F.array(*[F.struct(F.lit(n).alias("rule_name"), F.col(n).cast("bigint").alias("violations")) for n in counts])
+    return one.select(F.explode(pairs).alias("p")).select("p.*")
+
+
+def _count_nulls(cols: Sequence[str]):
+    return reduce(lambda a, b: a + b, [F.count_if(F.col(c).isNull()) for c in cols])
+
+
+def _count_outside(cols: Sequence[str]):
+    return reduce(lambda a, b: a + b, [F.count_if((F.col(c) < SMALL_LOW) | (F.col(c) > SMALL_HIGH)) for c in cols])
+
+
 def constraint_report(spark: SparkSession, sf_dir: str, disabled: Sequence[str] = ()) -> DataFrame:
-    """One row per integrity rule: type, whether enforced, and its violation count."""
+    """One row per integrity rule: type, whether enforced, and its violation count.
+
+    Each rule counts what its check job returns.  The current feed rows are
+    derived once and carry presence flags for their three references, so the
+    not-NULL, foreign-key and range rules over them come out of a single
+    aggregation; key rules are one grouping each.  Disabled rules are still
+    counted.
+    """
     t = Tables(spark, sf_dir)
-    cur = current_results(t)
-    rules: list[tuple[str, str, DataFrame]] = []
+    cur = current_results(t).select("result_id", *FEED_REQUIRED, *_FEED_RANGE_COLS)
+    for fk, parent, pk in RESULT_REFERENCES:
+        cur = presence_flag(cur, getattr(t, parent), fk, pk, "_has_" + fk)
+    parts = [
+        _counts(cur, {
+            "nn_required": _count_nulls(FEED_REQUIRED),
+            **{f"fk_results_{fk[:-3]}": F.count_if(F.col(fk).isNotNull() & ~F.col("_has_" + fk)) for fk, _, _ in RESULT_REFERENCES},
+            "domain": _count_outside(_FEED_RANGE_COLS),
+        }),
+        _counts(checks.key_violations(cur.select(*RESULTS_BUSINESS_KEY), RESULTS_BUSINESS_KEY), {"uk_results": F.count(F.lit(1))}),
+        _counts(t.manual_results.dropDuplicates(["entry_id"]), {
+            "nn_required": _count_nulls(MANUAL_REQUIRED), "domain": _count_outside(["car_number"]),
+        }),
+        _counts(checks.orphan_rows(t.feed_races, "circuit_id", t.feed_circuits, "circuit_id"), {"fk_races_circuit": F.count(F.lit(1))}),
+    ]
     for table, key in FEED_KEYS.items():
-        rules.append((f"pk_{table}", "primary_key", checks.primary_key_violations(getattr(t, table), key)))
-    rules.append(("uk_results", "unique", checks.key_violations(cur, RESULTS_BUSINESS_KEY)))
-    rules.append(("nn_required", "not_null", check_not_null(spark, sf_dir)))
-    orphans = _orphans(t, cur)
-    for fk, _, _ in RESULT_REFERENCES:
-        rules.append((f"fk_results_{fk[:-3]}", "foreign_key", orphans.filter(F.col("fk_column") == fk)))
-    rules.append(("fk_races_circuit", "foreign_key", checks.orphan_rows(t.feed_races, "circuit_id", t.feed_circuits, "circuit_id")))
-    rules.append(("domain", "domain", check_domain(spark, sf_dir)))
+        parts.append(_counts(checks.primary_key_violations(getattr(t, table).select(key), key), {f"pk_{table}": F.count(F.lit(1))}))
+    for table, _, cols in _TEXT_RULES:
+        parts.append(_counts(getattr(t, table), {"domain": reduce(lambda a, b: a + b, [F.count_if(F.length(c) > MAX_TEXT) for c in cols])}))
+    totals = _union(parts).groupBy("rule_name").agg(F.sum("violations").cast("bigint").alias("violations"))
     off = set(disabled)
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("rule_name"), F.lit(kind).alias("rule_type"), F.lit(name not in off).alias("enabled"), "violations"
-        )
-        for name, kind, df in rules
-    ]
-    return _union(counts)
+    rules = spark.createDataFrame(
+        [(name, kind, name not in off) for name, kind in RULE_TYPES.items()], "rule_name string, rule_type string, enabled boolean"
+    )
+    return rules.join(totals, "rule_name", "left").select(
+        "rule_name", "rule_type", "enabled", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations")
+    )
 
 
 CONSTRAINT_REPORT_SQL = " UNION ALL ".join(

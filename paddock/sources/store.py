@@ -30,6 +30,11 @@ _COMMIT_SCHEMA = T.StructType([
 _CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _nullable(schema: T.StructType) -> T.StructType:
+    """Parquet files read back as nullable columns, whatever the writer declared."""
+    return T.StructType([T.StructField(f.name, f.dataType, True, f.metadata) for f in schema.fields])
+
+
 @dataclass
 class StagedRun:
     run_id: str
@@ -83,6 +88,9 @@ class TableStore:
             if schema is not None:
                 reader = reader.schema(schema)
             return reader.csv(path)
+        if schema is not None:
+            # the schema is known from the written frame: no footer-reading job is needed
+            return self.spark.read.schema(_nullable(schema)).parquet(path)
         return self.spark.read.parquet(path)
 
     def latest_run(self, name: str) -> tuple[str, str] | None:

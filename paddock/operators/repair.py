@@ -95,9 +95,21 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_r
     return labels.withColumnRenamed("label", "component")
 
 
-def consolidate(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str], count_col: str = "entries") -> DataFrame:
-    """Collapses rows sharing ``keys`` (NULLs equal) into one: the largest non-NULL value of each measure."""
-    return df.groupBy(*keys).agg(*[F.max(m).alias(m) for m in measures], F.count(F.lit(1)).alias(count_col))
+def consolidate(
+    df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str], count_col: str = "entries",
+    defaults: dict[str, object] | None = None,
+) -> DataFrame:
+    """Collapses rows sharing ``keys`` (NULLs equal) into one: the largest non-NULL value of each measure.
+
+    A measure that is NULL in every row of a group stays NULL unless ``defaults`` names a value for it.
+    """
+    defaults = defaults or {}
+
+    def best(m: str) -> Column:
+        mx = F.max(m)
+        return (F.coalesce(mx, F.lit(defaults[m])) if m in defaults else mx).alias(m)
+
+    return df.groupBy(*keys).agg(*[best(m) for m in measures], F.count(F.lit(1)).alias(count_col))
 
 
 def keep_survivor(

@@ -179,11 +179,13 @@ def apply_manual_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
         "entry_id", name_key("driver_full_name").alias("_dk"), "car_number", "team_name"
     )
     c = t.corrections.select(name_key("driver_full_name").alias("_dk"), "field", "old_value", "new_value", "entered_at")
+    # a car-number fix whose new value is not an integer cannot be applied, so it does not take part
+    c = c.filter((F.col("field") != "car_number") | F.col("new_value").try_cast("int").isNotNull())
     hits = e.join(c, "_dk").filter(
         ((F.col("field") == "car_number") & (F.col("old_value") == F.col("car_number").cast("string")))
         | ((F.col("field") == "team_name") & (name_key("old_value") == name_key("team_name")))
     )
-    car = F.when(F.col("field") == "car_number", F.struct("entered_at", F.col("new_value").cast("int").alias("v")))
+    car = F.when(F.col("field") == "car_number", F.struct("entered_at", F.col("new_value").try_cast("int").alias("v")))
     team = F.when(F.col("field") == "team_name", F.struct("entered_at", F.col("new_value").alias("v")))
     wins = hits.groupBy("entry_id").agg(F.max(car).alias("_car"), F.max(team).alias("_team"))
     j = e.join(wins, "entry_id", "left")

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.session import cut_lineage
+
 
 def _summarize(key: str, k: int):
     def run(batches):
@@ -46,7 +48,8 @@ def heavy_hitters(df: DataFrame, key: str, share: float, error: float = 0.001) -
     summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
         _summarize(key, k), "item long, cnt long, n long"
     )
-    totals = summaries.groupBy("item").agg(F.sum("cnt").alias("est_rows"), F.sum("n").alias("_n"))
+    # at most k counters per partition: small, and kept so the scan is not repeated for the result
+    totals = cut_lineage(summaries.groupBy("item").agg(F.sum("cnt").alias("est_rows"), F.sum("n").alias("_n")))
     # the row count arrives with the summaries; it is a single number
     n_all = totals.filter(F.col("item").isNull()).select("_n").first()
     n = 0 if n_all is None or n_all[0] is None else int(n_all[0])

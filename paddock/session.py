@@ -11,15 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 OUTPUT_DIR_CONF = "spark.paddock.outputDir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "paddock") -> SparkSession:
-    """A session tuned for the library: AQE on, UTC clock, UI off."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app: str = "paddock",
+    advisory_partition_mb: int = 256,
+    max_partition_mb: int = 256,
+) -> SparkSession:
+    """A session tuned for the library: AQE with coalescing and skew splitting, UTC clock, UI off.
+
+    ``shuffle_partitions`` is the initial shuffle width; adaptive execution
+    coalesces it towards ``advisory_partition_mb`` per task and splits skewed
+    join partitions, so on a large cluster set it generously (for example the
+    shuffled bytes divided by the advisory size) rather than exactly.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", f"{advisory_partition_mb}m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", f"{max_partition_mb}m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()

@@ -1,8 +1,6 @@
 """Generic operators on small made-up tables."""
 
-import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.operators.mutate import insert_select, insert_values

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from paddock.plans import pipelines, reports
+from paddock.plans import pipelines
 from paddock.sources.store import TableStore
 from tests.oracle import assert_same_rows, duck
 
@@ -28,9 +28,7 @@ def test_interrupted_run_leaves_no_table(spark):
     good = spark.range(3)
     store.write_table("probe", good)
 
-    def boom(x):
-        raise RuntimeError("stop")
-
+    # the second table fails part-way through the run, after the first was written
     bad = spark.range(5).withColumn("x", F.when(F.col("id") == 4, F.raise_error(F.lit("stop"))).otherwise(F.lit(1)))
     try:
         store.write_tables({"probe": spark.range(10), "probe2": bad})

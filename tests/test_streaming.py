@@ -2,7 +2,6 @@ import os
 import tempfile
 
 import duckdb
-import pytest
 
 from paddock.sources.tables import Tables
 from paddock.streaming import results

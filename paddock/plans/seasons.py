@@ -422,3 +422,52 @@ SELECT circuit_id, count(DISTINCT race_id) AS races, count(DISTINCT CASE WHEN gr
        count(DISTINCT CASE WHEN grid = 1 THEN race_id END)::DOUBLE / count(DISTINCT race_id) AS pole_share
 FROM {_ROWS_SQL} WHERE position = 1 GROUP BY circuit_id
 """
+
+
+def points_scale_by_era(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per season and classified position: the points the feed most often awarded there, and how often.
+
+    Read next to the fixed sheet scale, it shows how the scale changed over the
+    years (ties between values go to the larger one).
+    """
+    rows = _rows(Tables(spark, sf_dir), "race_id", "position", "points").filter(F.col("position").isNotNull())
+    per_value = rows.groupBy("year", "position", "points").agg(F.count(F.lit(1)).alias("n"))
+    best = per_value.groupBy("year", "position").agg(
+        F.max(F.struct("n", "points")).alias("b"), F.sum("n").alias("rows")
+    )
+    return best.select(
+        "year", "position", F.col("b.points").alias("typical_points"), F.col("b.n").alias("times_awarded"), "rows"
+    )
+
+
+POINTS_SCALE_BY_ERA_SQL = f"""
+WITH v AS (SELECT year, position, points, count(*) AS n FROM {_ROWS_SQL} WHERE position IS NOT NULL GROUP BY ALL)
+SELECT year, position, points AS typical_points, n AS times_awarded, sum(n) OVER (PARTITION BY year, position) AS rows
+FROM v QUALIFY row_number() OVER (PARTITION BY year, position ORDER BY n DESC, points DESC) = 1
+"""
+
+
+def teammate_head_to_head_by_circuit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per circuit and pair of teammates (same constructor, same race): shared races and how often the first was ahead."""
+    t = Tables(spark, sf_dir)
+    entries = (
+        _rows(t, "race_id", "driver_id", "constructor_id", "position_order")
+        .groupBy("circuit_id", "constructor_id", "race_id", "driver_id")
+        .agg(F.min("position_order").alias("o"))
+    )
+    on = ["circuit_id", "constructor_id", "race_id"]
+    a = entries.select(*on, F.col("driver_id").alias("driver_a"), F.col("o").alias("oa"))
+    b = entries.select(*on, F.col("driver_id").alias("driver_b"), F.col("o").alias("ob"))
+    pairs = a.join(b, on).filter(F.col("driver_a") < F.col("driver_b"))
+    return pairs.groupBy("circuit_id", "driver_a", "driver_b").agg(
+        F.count(F.lit(1)).alias("races"), F.count_if(F.col("oa") < F.col("ob")).alias("a_ahead")
+    )
+
+
+TEAMMATE_HEAD_TO_HEAD_BY_CIRCUIT_SQL = f"""
+WITH e AS (SELECT circuit_id, constructor_id, race_id, driver_id, min(position_order) AS o FROM {_ROWS_SQL} GROUP BY ALL)
+SELECT a.circuit_id, a.driver_id AS driver_a, b.driver_id AS driver_b, count(*) AS races,
+       count(*) FILTER (WHERE a.o < b.o) AS a_ahead
+FROM e a JOIN e b ON a.circuit_id = b.circuit_id AND a.constructor_id = b.constructor_id AND a.race_id = b.race_id
+WHERE a.driver_id < b.driver_id GROUP BY a.circuit_id, a.driver_id, b.driver_id
+"""

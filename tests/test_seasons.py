@@ -8,7 +8,7 @@ NAMES = [
     "teammate_head_to_head", "grid_to_finish_gain", "retirement_rate_by_season", "fastest_lap_by_circuit",
     "points_streaks", "race_winners", "driver_team_changes", "driver_career_summary", "late_arrivals",
     "latest_result_versions", "exact_duplicate_rows", "grid_finish_trend", "constructor_reliability_by_season",
-    "pole_conversion_by_circuit",
+    "pole_conversion_by_circuit", "points_scale_by_era", "teammate_head_to_head_by_circuit",
 ]
 
 

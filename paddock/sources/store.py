@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,7 +96,10 @@ class TableStore:
 
     def latest_run(self, name: str) -> tuple[str, str] | None:
         """(run_id, fmt) of the newest commit of a table; the log is small metadata."""
-        log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+        except AnalysisException:  # nothing has been committed under this root yet
+            return None
         row = (
             log.filter(F.col("table_name") == name)
             .orderBy(F.col("committed_at").desc(), F.col("run_id").desc())

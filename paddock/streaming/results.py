@@ -56,23 +56,46 @@ def run_available(
 
 
 class VersionLog:
-    """Append-only log of result versions; the current table is the newest version per key."""
+    """Append-only log of result versions, one folder per micro-batch.
+
+    The current table is the newest version per key.  A compacted snapshot
+    remembers the last batch it folded in, so the next compaction reads that
+    snapshot plus only the newer batch folders (partition pruning on the
+    batch id), not the whole history of versions.
+    """
 
     def __init__(self, spark: SparkSession, name: str, source: str):
         self.spark = spark
-        self.path = f"{output_dir(spark)}/streams/{_slot(name, source)}/versions"
+        self.slot = _slot(name, source)
+        self.path = f"{output_dir(spark)}/streams/{self.slot}/versions"
+        self.schema = T.StructType([*SCHEMAS["feed_results"].fields, T.StructField("_batch", T.LongType())])
 
     def append(self, batch: DataFrame, batch_id: int) -> None:
-        newest = latest_versions(batch, "result_id", "loaded_at").withColumn("_batch", F.lit(batch_id))
-        newest.write.mode("append").parquet(self.path)
+        newest = latest_versions(batch, "result_id", "loaded_at").withColumn("_batch", F.lit(batch_id).cast("long"))
+        newest.write.mode("append").partitionBy("_batch").parquet(self.path)
 
-    def current(self) -> DataFrame:
-        schema = T.StructType([*SCHEMAS["feed_results"].fields, T.StructField("_batch", T.LongType())])
+    def _log(self) -> DataFrame:
         try:
-            log = self.spark.read.schema(schema).parquet(self.path)
+            return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
         except Exception:  # no batch has been written yet
-            log = self.spark.createDataFrame([], schema)
-        return latest_versions(log.drop("_batch"), "result_id", "loaded_at")
+            return self.spark.createDataFrame([], self.schema)
+
+    def current(self, snapshot: DataFrame | None = None, through: int | None = None) -> DataFrame:
+        """Newest version per result over (snapshot, batches after ``through``), or over the whole log."""
+        log = self._log()
+        if snapshot is not None and through is not None:
+            log = snapshot.select(*self.schema.fieldNames()).unionByName(log.filter(F.col("_batch") > through))
+        return latest_versions(log, "result_id", "loaded_at")
+
+    def compact(self, store: TableStore) -> DataFrame:
+        """Fold new batches into the stored snapshot of current results and commit it; returns it without _batch."""
+        table = f"current_results_{self.slot.rsplit('-', 1)[-1]}"
+        snapshot, through = None, None
+        if store.latest_run(table) is not None:
+            snapshot = store.read_table(table)
+            through = snapshot.agg(F.max("_batch")).first()[0]
+        cur = self.current(snapshot, through)
+        return store.write_table(table, cur).drop("_batch")
 
 
 def stream_current_results(
@@ -82,13 +105,15 @@ def stream_current_results(
     """Run the upsert stream over what has arrived and return the current results (one row per result_id)."""
     log = VersionLog(spark, name, f"{folder}/{file_glob}")
     run_available(feed_stream(spark, folder, file_glob, files_per_batch), name, f"{folder}/{file_glob}", log.append)
-    return log.current()
+    return log.current().drop("_batch")
 
 
 def results_stream_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Current feed results maintained by a restartable stream; compacted into the table store."""
-    cur = stream_current_results(spark, sf_dir)
-    return TableStore(spark).write_table("current_results", cur)
+    """Current feed results maintained by a restartable stream and compacted into the table store."""
+    source = f"{sf_dir}/{FEED_FILE}"
+    log = VersionLog(spark, "results_stream_upsert", source)
+    run_available(feed_stream(spark, sf_dir), "results_stream_upsert", source, log.append)
+    return log.compact(TableStore(spark))
 
 
 RESULTS_STREAM_UPSERT_SQL = """

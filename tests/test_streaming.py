@@ -55,3 +55,19 @@ def test_stops_restarts_and_replays_change_nothing(spark, odd_dir):
     assert_same_rows(cur, duck(odd_dir, results.RESULTS_STREAM_UPSERT_SQL))
     audit = results.late_row_audit(spark, landing, races, file_glob="[p]*.parquet", files_per_batch=1)
     assert_same_rows(audit, duck(odd_dir, results.LATE_ROW_STREAM_AUDIT_SQL))
+
+
+def test_compaction_folds_only_new_batches(spark, odd_dir):
+    from paddock.sources.store import TableStore
+
+    staging = tempfile.mkdtemp(prefix="feed-split-")
+    landing = tempfile.mkdtemp(prefix="feed-landing-")
+    paths = _split_feed(odd_dir, staging, 3)
+    log = results.VersionLog(spark, "compaction_test", f"{landing}/*.parquet")
+    store = TableStore(spark)
+    for p in paths:
+        os.link(p, os.path.join(landing, os.path.basename(p)))
+        results.run_available(results.feed_stream(spark, landing, "*.parquet", 1), "compaction_test",
+                              f"{landing}/*.parquet", log.append)
+        cur = log.compact(store)
+    assert_same_rows(cur, duck(odd_dir, results.RESULTS_STREAM_UPSERT_SQL))

@@ -124,3 +124,19 @@ def keep_survivor(
         .filter(F.col("_rn") == 1)
         .drop("_rn")
     )
+
+
+def standardize(df: DataFrame, col: str, aliases: DataFrame, variant: str = "variant", canonical: str = "canonical") -> DataFrame:
+    """Rewrites spellings listed in ``aliases`` to their canonical form, matching by name key.
+
+    Names without an alias stay as written.  A variant listed with two
+    canonical spellings raises inside the plan instead of picking one.
+    """
+    from paddock.functions import name_key
+
+    a = aliases.groupBy(name_key(variant).alias("_vk")).agg(
+        F.count_distinct(canonical).alias("_n"), F.min(canonical).alias("_to")
+    )
+    a = a.withColumn("_to", F.when(F.col("_n") == 1, F.col("_to")).otherwise(F.raise_error(F.lit("alias with two canonical spellings"))))
+    j = df.join(a.drop("_n"), name_key(col) == F.col("_vk"), "left")
+    return j.withColumn(col, F.coalesce(F.col("_to"), F.col(col))).drop("_vk", "_to")

@@ -50,3 +50,18 @@ def test_source_load_and_views(spark, odd_dir):
     assert df.columns == ["track_id", "short_name"] and df.count() > 0
     register_views(spark, odd_dir, ["feed_races"])
     assert spark.sql("SELECT count(*) AS c FROM feed_races").first().c > 0
+
+
+def test_predicates_and_standardize(spark):
+    from paddock.functions.predicates import is_sentinel, like_any
+    from paddock.operators.keys import ranked_ids
+    from paddock.operators.repair import standardize
+
+    # made-up team and driver spellings
+    df = spark.createDataFrame([("Apex Racing",), ("apex  works",), ("Null",), ("",), ("Borel",)], "t string")
+    assert sorted(r.t for r in df.filter(like_any("t", ["apex%"])).collect()) == ["Apex Racing", "apex  works"]
+    assert df.filter(~is_sentinel("t", ["Null", ""])).count() == 3
+    aliases = spark.createDataFrame([(" BOREL", "Borell"), ("apex racing", "Apex")], "variant string, canonical string")
+    assert sorted(r.t for r in standardize(df, "t", aliases).collect()) == ["", "Apex", "Borell", "Null", "apex  works"]
+    pts = spark.createDataFrame([(19,), (0,), (25,), (15,)], "p int")
+    assert [(r.rank, r.p) for r in ranked_ids(pts, "p", "rank").orderBy("rank").collect()] == [(1, 25), (2, 19), (3, 15), (4, 0)]

@@ -112,8 +112,8 @@ def merge_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     races, collisions = merging.merge_races_frames(t)
     flagged = merging.flagged_current_results(t).persist(StorageLevel.MEMORY_AND_DISK)
     results = merging.merge_results_frame(t, flagged).join(
-        races.select("season_year", "track_key", F.col("race_id").alias("race_id")), ["season_year", "track_key"], "left"
-    )
+        races.select("season_year", "track_key", "race_id"), ["season_year", "track_key"], "left"
+    ).select(*merging.MERGED_RESULT_COLUMNS, "race_id")
     frames = {
         "history_tracks": tracks, "history_drivers": drivers, "history_teams": teams, "history_races": races,
         "history_results": results, "history_rejected_circuits": rej_circuits, "history_rejected_drivers": rej_drivers,
@@ -161,6 +161,23 @@ def rekey_to_feed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.commit(staged)["feed_keyed_results"]
 
 
+REKEY_TO_FEED_IDS_SQL = """
+WITH c AS (SELECT circuit_id, lower(trim(circuit_ref)) AS k FROM feed_circuits
+           QUALIFY count(*) OVER (PARTITION BY lower(trim(circuit_ref))) = 1),
+r AS (SELECT year, circuit_id, date, min(race_id) AS race_id FROM feed_races GROUP BY ALL HAVING count(*) = 1),
+m AS (SELECT DISTINCT ON (entry_id) * FROM manual_results)
+SELECT m.entry_id, r.race_id, c.circuit_id AS track_id, m.season_year, m.race_day, m.driver_full_name, m.team_name,
+       m.car_number, m.quali_position, m.start_position, m.finish_position
+FROM m LEFT JOIN c ON lower(trim(m.track_name)) = c.k
+LEFT JOIN r ON r.year = m.season_year AND r.circuit_id = c.circuit_id AND r.date = m.race_day
+"""
+
+MERGE_HISTORY_SQL = f"""
+SELECT h.*, r.race_id FROM ({merging.MERGE_RESULTS_SQL}) h
+LEFT JOIN ({merging.MERGE_RACES_SQL}) r ON h.season_year = r.season_year AND h.track_key = r.track_key
+"""
+
+
 EXTRACTS = {
     "team_points": reports.team_points,
     "driver_points": reports.driver_points,

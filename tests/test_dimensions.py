@@ -49,3 +49,7 @@ def test_cascade_leaves_no_orphans(spark, odd_dir):
     orphans = res.filter("track_id IS NOT NULL").join(tracks.select("track_id"), "track_id", "left_anti")
     assert orphans.count() == 0
     assert res.count() == duck(odd_dir, "SELECT count(DISTINCT entry_id) AS n FROM manual_results").n[0]
+
+
+def test_cascade_matches_sql(spark, odd_dir):
+    assert_same_rows(dimensions.cascade_track_rekey(spark, odd_dir), duck(odd_dir, dimensions.CASCADE_TRACK_REKEY_SQL))

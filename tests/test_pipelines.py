@@ -47,3 +47,8 @@ def test_merge_history_and_rekey(spark, odd_dir):
     tracks = TableStore(spark).read_table("feed_keyed_tracks")
     orphans = rk.filter("track_id IS NOT NULL").join(tracks.withColumnRenamed("track_id", "t"), F.col("track_id") == F.col("t"), "left_anti")
     assert orphans.count() == 0
+
+
+def test_history_and_rekey_match_sql(spark, odd_dir):
+    assert_same_rows(pipelines.merge_history(spark, odd_dir), duck(odd_dir, pipelines.MERGE_HISTORY_SQL))
+    assert_same_rows(pipelines.rekey_to_feed_ids(spark, odd_dir), duck(odd_dir, pipelines.REKEY_TO_FEED_IDS_SQL))

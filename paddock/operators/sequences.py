@@ -12,25 +12,32 @@ an aggregation keyed by unique pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-# positions per block; a block is numbered within one task
-BLOCK = 4096
+from collections.abc import Sequence
 
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-def sequence_within(df: DataFrame, key: str, position: str, out: str = "seq", block: int = BLOCK) -> DataFrame:
-    """Adds ``out``: the row's rank (1-based) among the rows of its ``key`` by ``position`` (unique per key)."""
-    b = F.floor(F.col(position) / block)
-    local = df.withColumn("_blk", b).withColumn(
-        "_loc", F.row_number().over(Window.partitionBy(key, "_blk").orderBy(position))
+def sequence_within(
+    df: DataFrame, key: str, order: Sequence[str | Column], block: Column, out: str = "seq"
+) -> DataFrame:
+    """Adds ``out``: the row's rank (1-based) among the rows of its ``key`` in ``order``.
+
+    ``block`` must not decrease along ``order`` (for example the race date in
+    four-week spans); rows of one key and block are numbered in one task, so
+    a block bounds the work of the largest task whatever the key's size.
+    """
+    local = df.withColumn("_blk", block).withColumn(
+        "_loc", F.row_number().over(Window.partitionBy(key, "_blk").orderBy(*order))
     )
     sizes = local.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
     # one row per (key, block): the running total runs over block counts, not over rows
-    offsets = sizes.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_n")
-    return local.join(offsets, [key, "_blk"]).withColumn(out, (F.col("_off") + F.col("_loc")).cast("long")).drop("_blk", "_loc", "_off")
+    before = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return (
+        local.join(offsets, [key, "_blk"])
+        .withColumn(out, (F.col("_off") + F.col("_loc")).cast("long"))
+        .drop("_blk", "_loc", "_off")
+    )
 
 
 def rolling_mean(df: DataFrame, key: str, seq: str, value: str, size: int, mean_col: str, count_col: str) -> DataFrame:

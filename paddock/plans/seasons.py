@@ -7,11 +7,12 @@ over the whole fact table in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions import lap_time_ms
-from paddock.operators.keys import dense_ids
 from paddock.operators.sequences import rolling_mean, sequence_within
 from paddock.plans.feed import current_results
 from paddock.sources.tables import Tables
@@ -87,9 +88,13 @@ FROM (SELECT driver_id, race_id, year, race_day, sum(points) AS race_points FROM
 """
 
 
-def race_positions(t: Tables) -> DataFrame:
-    """race_id and its position 1..n in race order (race day, then race id), over all feed races."""
-    return dense_ids(t.feed_races.select("race_id", "date"), ["date", "race_id"], "race_pos").select("race_id", "race_pos")
+# races of one driver numbered together: four-week spans of race days
+RACE_BLOCK_DAYS = 28
+
+
+def race_block() -> Column:
+    """Four-week span of the race day: non-decreasing in race order, bounding any driver's rows per span."""
+    return F.floor(F.datediff(F.col("race_day"), F.lit(dt.date(1900, 1, 1))) / RACE_BLOCK_DAYS)
 
 
 def driver_rolling_form(spark: SparkSession, sf_dir: str, races: int = 5) -> DataFrame:
@@ -101,8 +106,7 @@ def driver_rolling_form(spark: SparkSession, sf_dir: str, races: int = 5) -> Dat
     over many tasks.
     """
     t = Tables(spark, sf_dir)
-    dr = _driver_races(t).join(race_positions(t), "race_id")
-    numbered = sequence_within(dr, "driver_id", "race_pos")
+    numbered = sequence_within(_driver_races(t), "driver_id", ["race_day", "race_id"], race_block())
     rolled = rolling_mean(numbered, "driver_id", "seq", "best_order", races, "form", "races_used")
     return rolled.select("driver_id", "race_id", "form", "races_used")
 
@@ -211,9 +215,10 @@ def points_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     driver.
     """
     t = Tables(spark, sf_dir)
-    dr = _driver_races(t).join(race_positions(t), "race_id").withColumn("scored", F.col("race_points") > 0)
-    all_seq = sequence_within(dr, "driver_id", "race_pos", "seq_all")
-    scored = sequence_within(all_seq.filter(F.col("scored")), "driver_id", "race_pos", "seq_scored")
+    dr = _driver_races(t).withColumn("scored", F.col("race_points") > 0)
+    order = ["race_day", "race_id"]
+    all_seq = sequence_within(dr, "driver_id", order, race_block(), "seq_all")
+    scored = sequence_within(all_seq.filter(F.col("scored")), "driver_id", order, race_block(), "seq_scored")
     runs = scored.groupBy("driver_id", (F.col("seq_all") - F.col("seq_scored")).alias("grp")).agg(
         F.count(F.lit(1)).alias("n")
     )

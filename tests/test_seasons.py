@@ -29,7 +29,7 @@ def test_sequence_within_hot_key(spark):
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 50 + 2).alias("k"), (F.col("id") * 7).alias("pos"),
         (F.col("id") % 10).alias("v"),
     )
-    seq = sequence_within(df, "k", "pos", block=64)
+    seq = sequence_within(df, "k", ["pos"], F.floor(F.col("pos") / 64))
     pdf = seq.toPandas().sort_values(["k", "pos"])
     exp = pdf.groupby("k").cumcount() + 1
     assert (pdf.seq.values == exp.values).all()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paddock.functions import lap_time_ms
 from paddock.operators.sequences import rolling_mean, sequence_within
 from paddock.plans.feed import current_results
+from paddock.session import cut_lineage
 from paddock.sources.tables import Tables
 
 _CURRENT_SQL = """(SELECT * FROM feed_results
@@ -88,12 +89,12 @@ FROM (SELECT driver_id, race_id, year, race_day, sum(points) AS race_points FROM
 """
 
 
-# races of one driver numbered together: four-week spans of race days
-RACE_BLOCK_DAYS = 28
+# races of one driver numbered together: one-year spans of race days (a season per piece, ~75 pieces per career)
+RACE_BLOCK_DAYS = 365
 
 
 def race_block() -> Column:
-    """Four-week span of the race day: non-decreasing in race order, bounding any driver's rows per span."""
+    """One-year span of the race day: non-decreasing in race order, bounding any driver's rows per span."""
     return F.floor(F.datediff(F.col("race_day"), F.lit(dt.date(1900, 1, 1))) / RACE_BLOCK_DAYS)
 
 
@@ -106,7 +107,9 @@ def driver_rolling_form(spark: SparkSession, sf_dir: str, races: int = 5) -> Dat
     over many tasks.
     """
     t = Tables(spark, sf_dir)
-    numbered = sequence_within(_driver_races(t), "driver_id", ["race_day", "race_id"], race_block())
+    # one row per (driver, race), read by several branches below: materialized once
+    dr = cut_lineage(_driver_races(t))
+    numbered = cut_lineage(sequence_within(dr, "driver_id", ["race_day", "race_id"], race_block()))
     rolled = rolling_mean(numbered, "driver_id", "seq", "best_order", races, "form", "races_used")
     return rolled.select("driver_id", "race_id", "form", "races_used")
 
@@ -215,7 +218,8 @@ def points_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     driver.
     """
     t = Tables(spark, sf_dir)
-    dr = _driver_races(t).withColumn("scored", F.col("race_points") > 0)
+    # one row per (driver, race), read by several branches below: materialized once
+    dr = cut_lineage(_driver_races(t).withColumn("scored", F.col("race_points") > 0))
     order = ["race_day", "race_id"]
     all_seq = sequence_within(dr, "driver_id", order, race_block(), "seq_all")
     scored = sequence_within(all_seq.filter(F.col("scored")), "driver_id", order, race_block(), "seq_scored")

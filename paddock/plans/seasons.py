@@ -37,7 +37,9 @@ def standings(rows: DataFrame, entity: str) -> DataFrame:
     agg = rows.groupBy("year", entity).agg(
         F.sum("points").alias("points"), F.count_if(F.col("position") == 1).alias("wins")
     )
-    w = Window.partitionBy("year").orderBy(F.col("points").desc())
+    # points come in halves; ranking on the sum rounded to 1e-6 keeps equal totals equal whatever the
+    # order in which floating-point additions happened
+    w = Window.partitionBy("year").orderBy(F.round("points", 6).desc())
     return agg.withColumn("rank", F.rank().over(w).cast("int"))
 
 

@@ -351,10 +351,23 @@ JOIN (SELECT result_id, count(DISTINCT loaded_at) AS versions, count(*) AS deliv
 
 
 def exact_duplicate_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Full rows stored more than once (NULLs equal), with their copy count."""
+    """Full rows stored more than once (NULLs equal), with their copy count.
+
+    A first, narrow pass counts rows per (result_id, loaded_at, hash of the
+    whole row), shuffling three numbers per row instead of every column.  Only
+    rows in groups seen more than once are then grouped on every column,
+    which keeps the answer exact even if two different rows shared a hash.
+    """
     fr = Tables(spark, sf_dir).feed_results
+    digest = F.xxhash64(*[F.col(c) for c in fr.columns])
+    hashed = fr.withColumn("_h", digest)
+    repeated = (
+        hashed.groupBy("result_id", "loaded_at", "_h").agg(F.count(F.lit(1)).alias("_n"))
+        .filter(F.col("_n") > 1).drop("_n")
+    )
+    candidates = hashed.join(repeated, ["result_id", "loaded_at", "_h"], "left_semi").drop("_h")
     return (
-        fr.groupBy(*fr.columns).agg(F.count(F.lit(1)).alias("copies"))
+        candidates.groupBy(*fr.columns).agg(F.count(F.lit(1)).alias("copies"))
         .filter(F.col("copies") > 1)
         .select("result_id", "loaded_at", "copies")
     )

@@ -36,3 +36,17 @@ def test_sequence_within_hot_key(spark):
     rolled = rolling_mean(seq, "k", "seq", "v", 3, "m", "n").toPandas().sort_values(["k", "pos"])
     exp_m = rolled.groupby("k").v.transform(lambda s: s.rolling(3, min_periods=1).mean())
     assert ((rolled.m - exp_m).abs() < 1e-9).all()
+
+
+def test_duplicates_with_nulls_and_near_copies(spark, tmp_path):
+    import datetime as dt
+
+    from paddock.sources.tables import SCHEMAS
+
+    # made-up feed rows: a verbatim copy with NULLs, and a near copy differing in one column
+    ts = dt.datetime(2020, 1, 1)
+    base = (1, 10, 100, 1, None, 3, None, "R", 5, 0.0, 12, None, None, None, None, None, "Engine", ts)
+    near = (1, 10, 100, 1, None, 3, None, "R", 5, 0.5, 12, None, None, None, None, None, "Engine", ts)
+    spark.createDataFrame([base, base, near], SCHEMAS["feed_results"]).write.parquet(str(tmp_path / "feed_results.parquet"))
+    got = [(r.result_id, r.copies) for r in seasons.exact_duplicate_rows(spark, str(tmp_path)).collect()]
+    assert got == [(1, 2)]

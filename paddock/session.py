@@ -17,6 +17,7 @@ def build_session(
     app: str = "paddock",
     advisory_partition_mb: int = 256,
     max_partition_mb: int = 256,
+    map_side_group_limit: bool = True,
 ) -> SparkSession:
     """A session tuned for the library: AQE with coalescing and skew splitting, UTC clock, UI off.
 
@@ -24,8 +25,13 @@ def build_session(
     coalesces it towards ``advisory_partition_mb`` per task and splits skewed
     join partitions, so on a large cluster set it generously (for example the
     shuffled bytes divided by the advisory size) rather than exactly.
+
+    ``map_side_group_limit=False`` stops Spark from sorting every input split
+    to keep one row per key before the shuffle of a "latest version" step.
+    That sort only pays when a split holds several versions of the same key;
+    for a feed where most results arrive once it is pure cost.
     """
-    return (
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -36,8 +42,10 @@ def build_session(
         .config("spark.sql.files.maxPartitionBytes", f"{max_partition_mb}m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    if not map_side_group_limit:
+        builder = builder.config("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
+    return builder.getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -71,3 +71,18 @@ def test_latest_version_limits_rows_before_the_shuffle(spark, small_dir):
 
     plan = _plan(current_results(Tables(spark, small_dir)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_map_side_limit_can_be_switched_off(spark, small_dir):
+    from paddock.plans.feed import current_results
+    from paddock.sources.tables import Tables
+
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    before = sorted(map(tuple, current_results(Tables(spark, small_dir)).collect()), key=str)
+    spark.conf.set(key, "-1")
+    try:
+        df = current_results(Tables(spark, small_dir))
+        assert "WindowGroupLimit" not in _plan(df)
+        assert sorted(map(tuple, df.collect()), key=str) == before
+    finally:
+        spark.conf.unset(key)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.session import cut_lineage
+from paddock.session import cut_lineage, save_rows
 
 
 def latest_links(
@@ -70,29 +70,32 @@ def repoint(df: DataFrame, col: str, resolved: DataFrame, out: str | None = None
     return j.withColumn(out or col, F.coalesce(F.col("_final"), F.col(col))).drop("_dup", "_final")
 
 
-def connected_components(edges: DataFrame, src: str = "a", dst: str = "b", max_rounds: int = 64) -> DataFrame:
-    """node, component (smallest node id in it), by min-label propagation with shortcutting.
+def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
+    """node, component (smallest node id in it), for every node with a link to another node.
 
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's label.  Rounds stop when no label
-    changes.  Work per round is a join and an aggregation keyed by node, so a
-    large component is spread over all tasks rather than held by one.
+    Large-star and small-star steps alternate until the links no longer change.  A large-star step links each node's
+    larger neighbours to the smallest node around it, a small-star step does so for its smaller neighbours and itself.
+    Both keep components as they are and end with every node linked to its component's smallest; chains shorten
+    by a constant factor per round, so long ones need few rounds.  All work is keyed by node, never by component.
     """
-    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).filter(F.col("u") != F.col("v"))
-    und = cut_lineage(e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
-    labels = cut_lineage(und.select(F.col("u").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        cand = und.join(labels.withColumnRenamed("node", "u"), "u").select(F.col("v").alias("node"), "label")
-        step = labels.unionByName(cand).groupBy("node").agg(F.min("label").alias("label"))
-        jump = step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
-        )
-        new = cut_lineage(jump)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels.withColumnRenamed("label", "component")
+    links = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).filter(F.col("u") != F.col("v"))
+    links, before = save_rows(links.distinct()), None
+    while (state := _fingerprint(links)) != before:
+        before = state
+        around = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        # the larger neighbours of u are the links' upper ends, found under their lower end
+        large = links.select(F.col("v").alias("u"), F.col("u").alias("w")).join(least, "u").select(F.col("w").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = save_rows(small.unionByName(low.select("u", F.col("m").alias("v"))).distinct())
+    roots = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Tells two sets of links apart."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
 
 
 def consolidate(

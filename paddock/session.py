@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -9,6 +11,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.paddock.outputDir"
+#: Applications whose executors have been sent the library.
+_shipped: set[str] = set()
 
 
 def build_session(
@@ -92,3 +96,27 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that Python functions of it can run there.
+
+    It travels through Spark's own file service; nothing needs to be installed on the workers.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="paddock-library-"), os.path.basename(package))
+    context.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+    _shipped.add(context.applicationId)
+
+
+def save_rows(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder as Parquet and return a DataFrame reading it.
+
+    Cuts the lineage like ``cut_lineage``, in compressed columns and without caching: for large or wide tables.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/rows-{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

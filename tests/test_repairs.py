@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import Row
 
@@ -47,3 +49,11 @@ def test_repair_laws(spark, odd_dir):
     res = repairs.resolve_merge_chains(spark, odd_dir)
     fused = res.filter("final_survivor_id <> duplicate_driver_id").select("duplicate_driver_id")
     assert out.join(fused, out.driver_id == fused.duplicate_driver_id, "left_semi").count() == 0
+
+
+def test_connected_components_of_a_long_path(spark):
+    nodes = list(range(1000))
+    random.Random(5).shuffle(nodes)
+    path = spark.createDataFrame([*zip(nodes, nodes[1:]), (2000, 2001), (2001, 2001)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(path).collect()}
+    assert got == dict.fromkeys(range(1000), 0) | {2000: 2000, 2001: 2000}

@@ -30,6 +30,8 @@ SHIFTS = _random.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64)
 BAND_FACTORS = _random.integers(0, 2**63, (BANDS, BAND_ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Shingles hashed at a time.
 SLICE = 4096
+#: Classes on each side of a tile of comparisons.
+TILE = 256
 #: Signatures agreeing in a smaller share than the wanted similarity less this margin (six deviations) cannot pass.
 MARGIN = 0.2
 
@@ -120,15 +122,59 @@ def centre_pairs(members: DataFrame, seed: int) -> DataFrame:
     return ordered(pairs.select(F.col("class").alias("x"), F.col("centre.class").alias("y")))
 
 
-def remaining_pairs(members: DataFrame) -> DataFrame:
-    """Every class outside its bucket's largest group, with the bucket's classes in other groups."""
+def remaining_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of the classes outside their bucket's largest group with the buckets' classes in other groups.
+
+    Buckets with the same largest group are compared together, in tiles of two blocks of classes: a set travels once per
+    block on the other side, not once per pair, and a tile returns one link at most between a class and a group.
+    """
     sizes = members.groupBy("band", "group").count()
     largest = sizes.groupBy("band").agg(F.max(F.struct("count", "group")).alias("m"), F.count(F.lit(1)).alias("groups"))
-    split = largest.filter("groups > 1").select("band", F.col("m.group").alias("largest"))
-    open_members = members.join(split, "band")
-    outside = open_members.filter(F.col("group") != F.col("largest")).select("band", F.col("class").alias("x"), F.col("group").alias("own"))
-    others = open_members.select("band", F.col("class").alias("y"), "group")
-    return ordered(outside.join(others, "band").filter(F.col("own") != F.col("group")).select("x", "y"))
+    split = largest.filter("groups > 1").select("band", F.col("m.group").alias("main"))
+    inside = save_rows(members.join(split, "band").select("main", "class", "group").distinct())
+    blocks = lambda n: F.ceil(n / TILE).cast("int")
+    outside = F.count_if(F.col("group") != F.col("main"))
+    counts = inside.groupBy("main").agg(blocks(outside).alias("rows"), blocks(F.count(F.lit(1))).alias("columns"))
+    full = inside.join(counts, "main").join(sets, "class")
+
+    def side(own: str, other: str, rows: DataFrame) -> DataFrame:
+        block = F.pmod(F.xxhash64("class"), F.col(own)).cast("int").alias(own)
+        across = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        return rows.select(*(F.col(c).alias(c) for c in ("main", "class", "group", "shingles")), block, across)
+
+    def compare(left: pa.Table, right: pa.Table) -> pa.Table:
+        found: list[tuple[bytes, bytes]] = []
+        if len(left) and len(right):
+            shared = overlaps(*([np.frombuffer(s, np.uint64) for s in t["shingles"].to_pylist()] for t in (left, right)))
+            n_left, n_right = (np.array([len(s) // 8 for s in t["shingles"].to_pylist()]) for t in (left, right))
+            names = {g: i for i, g in enumerate({*left["group"].to_pylist(), *right["group"].to_pylist()})}
+            own, others = (np.array([names[g] for g in t["group"].to_pylist()]) for t in (left, right))
+            linked = 100 * shared >= percent * (n_left[:, None] + n_right - shared)
+            a, b = left["class"].to_pylist(), right["class"].to_pylist()
+            for i, row in enumerate(linked & (own[:, None] != others)):
+                places = np.flatnonzero(row)
+                found += [(a[i], b[places[j]]) for j in np.unique(others[places], return_index=True)[1]]
+        return pa.table({"a": [x for x, _ in found], "b": [y for _, y in found]}, schema=pa.schema([("a", pa.binary()), ("b", pa.binary())]))
+
+    left = side("rows", "columns", full.filter(F.col("group") != F.col("main"))).groupBy("main", "rows", "columns")
+    right = side("columns", "rows", full).groupBy("main", "rows", "columns")
+    return save_rows(left.cogroup(right).applyInArrow(compare, "a binary, b binary"))
+
+
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The number of common elements of each set on the left with each on the right, through their incidence matrices."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    out = np.zeros((len(left), len(right)))
+    for i in range(0, len(shared), SLICE):
+        part = shared[i : i + SLICE]
+        matrices = []
+        for sets in (left, right):
+            matrix = np.zeros((len(sets), len(part)), np.float32)
+            for row, values in zip(matrix, sets):
+                row[np.searchsorted(part, values[np.isin(values, part, assume_unique=True)])] = 1
+            matrices.append(matrix)
+        out += matrices[0] @ matrices[1].T
+    return out
 
 
 def ordered(pairs: DataFrame) -> DataFrame:
@@ -158,8 +204,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
             grouped = members.withColumn("group", F.col("class"))
         else:
             grouped = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
-        pairs = centre_pairs(grouped, step) if step < 2 else remaining_pairs(grouped)
-        found = confirmed(pairs, signatures, sets, percent)
+        found = confirmed(centre_pairs(grouped, step), signatures, sets, percent) if step < 2 else remaining_links(grouped, sets, percent)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
     return signed.select("row", "n_shingles", "class").join(groups, "class", "left").select("row", "n_shingles", F.coalesce("group", "class").alias("group"))

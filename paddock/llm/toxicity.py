@@ -10,7 +10,6 @@ most toxic word, as a probability.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,13 +52,17 @@ def triples(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
     """The kernel between words and landmarks."""
     keys, weights = triples(landmarks)
-    table = np.zeros((CODES**3, len(landmarks)), np.float32)
-    np.add.at(table, (keys, np.arange(len(landmarks))[:, None]), weights)
+    known = np.unique(keys[weights > 0])
+    place = np.zeros(CODES**3, np.int32)  # row 0 stands for all triples that no landmark has
+    place[known] = np.arange(1, len(known) + 1)
+    table = np.zeros((len(known) + 1, len(landmarks)), np.float32)
+    np.add.at(table, (place[keys], np.arange(len(landmarks))[:, None]), weights)
+    table[0] = 0
     out = np.empty((len(words), len(landmarks)), np.float32)
     for i in range(0, len(words), 2000):
         keys, weights = triples(words[i : i + 2000])
-        for j, (k, w) in enumerate(zip(keys, weights)):
-            there = w > 0
+        for j, (k, w) in enumerate(zip(place[keys], weights)):
+            there = k > 0
             out[i + j] = w[there] @ table[k[there]]
     return out
 
@@ -106,41 +109,43 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int
     share = (sum(toxic) + 0.5) / (len(toxic) + 1)
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(CODES**3, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
-    bags = [[{w for word in split_words(s) for w in windows(word)} for s in SENTENCE_END.split(t)] for t in texts]
-    counts = Counter(), Counter()
+    number: dict[str, int] = {}
+    bags = [[np.array([*{number.setdefault(w, len(number)) for word in split_words(s) for w in windows(word)}]) for s in SENTENCE_END.split(t) if s.strip()] for t in texts]
+    words = list(number)
+    counts = np.zeros((2, len(words)))
     for bag, label in zip(bags, toxic):
-        counts[label].update(set().union(*bag))
+        if bag:
+            counts[label, np.unique(np.concatenate(bag))] += 1
     n_clean, n_toxic = toxic.count(0), toxic.count(1)
-    contrast = {w: np.log((counts[1][w] + 0.5) / (n_toxic + 1)) - np.log((counts[0][w] + 0.5) / (n_clean + 1)) for w in {*counts[0], *counts[1]}}
-    telling = sorted(counts[1], key=lambda w: (-contrast[w] * counts[1][w] ** 0.5, w))[: landmarks * 3 // 4]
-    common = sorted(counts[0], key=lambda w: (-counts[0][w], w))[: landmarks - len(telling)]
-    marks = list(dict.fromkeys(telling + common))
+    score = np.log((counts[1] + 0.5) / (n_toxic + 1)) - np.log((counts[0] + 0.5) / (n_clean + 1))
+    first = lambda values, n: np.argsort(-values, kind="stable")[:n]
+    clean = np.flatnonzero(counts[0])
+    clean = clean[first(counts[0, clean], len(clean))]
+    marks = [words[i] for i in dict.fromkeys([*first(score * counts[1] ** 0.5, landmarks * 3 // 4), *clean[: landmarks // 4]])]
     inner = similarities(marks, marks).astype(float)
     values, vectors = np.linalg.eigh((inner + inner.T) / 2)
     root = vectors / np.sqrt(np.maximum(values, 1e-3))
-    score = contrast.get
-    clean = sorted(counts[0], key=lambda w: (-counts[0][w], w))
-    model, rows = None, {}
+    spread = np.concatenate([clean[:10_000], clean[10_000 :: max(1, len(clean) // 10_000)]])
+    rows = np.zeros((len(words), 0), np.float32)
+    place = np.full(len(words), -1)
     for _ in range(rounds):
-        witnesses = Counter(max(sentence, key=lambda w: (score(w), w)) for bag, label in zip(bags, toxic) if label for sentence in [max((s for s in bag if s), key=lambda s: max(map(score, s)), default={""})])
-        hard = sorted(clean, key=lambda w: (-score(w), w))[:10_000]
-        negative = list(dict.fromkeys(clean[:10_000] + hard + clean[10_000 :: max(1, len(clean) // 10_000)]))
-        words = [*witnesses, *negative]
-        y = np.array([1.0] * len(witnesses) + [-1.0] * len(negative))
-        weight = np.array([*witnesses.values(), *(1.0 for _ in negative)], float)
-        for side in (y > 0, y < 0):
-            weight[side] /= weight[side].sum()
-        new = [w for w in words if w not in rows]
-        rows.update(zip(new, similarities(new, marks) @ root))
-        x = np.column_stack([np.array([rows[w] for w in words]), np.ones(len(words))])
-        beta = separate(x, y, weight)
+        worst = [max(bag, key=lambda s: score[s].max()) for bag, label in zip(bags, toxic) if label and bag]
+        witnesses, times = np.unique([s[np.argmax(score[s])] for s in worst], return_counts=True)
+        negative = np.setdiff1d(np.union1d(spread, clean[first(score[clean], 10_000)]), witnesses[counts[0, witnesses] == 0])
+        chosen = np.concatenate([witnesses, negative]).astype(int)
+        if len(new := np.unique(chosen[place[chosen] < 0])):
+            made = (similarities([words[i] for i in new], marks) @ root).astype(np.float32)
+            place[new] = np.arange(len(new)) + (len(rows) if rows.shape[1] else 0)
+            rows = np.concatenate([rows, made]) if rows.shape[1] else made
+        y = np.repeat([1.0, -1.0], [len(witnesses), len(negative)])
+        weight = np.concatenate([times / times.sum(), np.full(len(negative), 1 / max(1, len(negative)))])
+        beta = separate(np.column_stack([rows[place[chosen]], np.ones(len(chosen))]), y, weight)
         keys, values = triples(marks)
         weights = np.zeros(CODES**3)
         np.add.at(weights, keys, values * (root @ beta[:-1])[:, None])
         model = ToxicityModel(weights.astype(np.float32), float(beta[-1]), 1.0, 0.0)
-        known = sorted(contrast)
-        score = dict(zip(known, model.word_scores(known).tolist())).get
-    highest = np.array([max((score(w) for s in bag for w in s), default=model.offset) for bag in bags])
+        score = model.word_scores(words)
+    highest = np.array([max((score[s].max() for s in bag), default=model.offset) for bag in bags])
     x, y = np.column_stack([highest, np.ones(len(highest))]), np.array(toxic, float)
     fit = np.array([1.0, 0.0])
     for _ in range(50):  # logistic regression of labels on documents' highest scores
@@ -150,7 +155,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int
     return ToxicityModel(model.weights, model.offset, float(fit[0]), float(fit[1]))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = 4000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = 3000) -> ToxicityModel:
     """Train on at most ``most`` toxic and ``most`` clean labelled documents, chosen by a hash of their ids."""
     marked = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [marked.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (0, 1)]

@@ -205,6 +205,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
         else:
             grouped = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
         found = confirmed(centre_pairs(grouped, step), signatures, sets, percent) if step < 2 else remaining_links(grouped, sets, percent)
+        if links is not None and found.isEmpty():
+            continue
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
     return signed.select("row", "n_shingles", "class").join(groups, "class", "left").select("row", "n_shingles", F.coalesce("group", "class").alias("group"))

@@ -59,8 +59,8 @@ def similarities(words: list[str], landmarks: list[str]) -> np.ndarray:
     np.add.at(table, (place[keys], np.arange(len(landmarks))[:, None]), weights)
     table[0] = 0
     out = np.empty((len(words), len(landmarks)), np.float32)
-    for i in range(0, len(words), 2000):
-        keys, weights = triples(words[i : i + 2000])
+    for i in range(0, len(words), 1000):
+        keys, weights = triples(words[i : i + 1000])
         for j, (k, w) in enumerate(zip(place[keys], weights)):
             there = k > 0
             out[i + j] = w[there] @ table[k[there]]
@@ -71,9 +71,13 @@ def separate(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e
     """A linear support vector machine (squared hinge), by Newton steps on the rows inside the margin."""
     beta = np.zeros(x.shape[1])
     for _ in range(25):
-        inside = y * (x @ beta) < 1
-        a = x[inside] * weight[inside, None]
-        new = np.linalg.solve(a.T @ x[inside] + ridge * np.eye(x.shape[1]), a.T @ y[inside])
+        squares, sums = ridge * np.eye(x.shape[1]), np.zeros(x.shape[1])
+        inside = np.flatnonzero(y * (x @ beta) < 1)
+        for part in np.split(inside, range(2000, len(inside), 2000)):
+            a = x[part].astype(float)
+            squares += (a * weight[part, None]).T @ a
+            sums += a.T @ (weight[part] * y[part])
+        new = np.linalg.solve(squares, sums)
         if np.allclose(new, beta, atol=1e-6):
             break
         beta = new
@@ -91,8 +95,8 @@ class ToxicityModel:
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         out = [np.zeros(0)]
-        for i in range(0, len(words), 4000):
-            keys, weights = triples(words[i : i + 4000])
+        for i in range(0, len(words), 1000):
+            keys, weights = triples(words[i : i + 1000])
             out.append((self.weights[keys] * weights).sum(1) + self.offset)
         return np.concatenate(out)
 
@@ -125,13 +129,13 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int
     inner = similarities(marks, marks).astype(float)
     values, vectors = np.linalg.eigh((inner + inner.T) / 2)
     root = vectors / np.sqrt(np.maximum(values, 1e-3))
-    spread = np.concatenate([clean[:10_000], clean[10_000 :: max(1, len(clean) // 10_000)]])
+    spread = np.concatenate([clean[:6_000], clean[6_000 :: max(1, len(clean) // 6_000)]])
     rows = np.zeros((len(words), 0), np.float32)
     place = np.full(len(words), -1)
     for _ in range(rounds):
         worst = [max(bag, key=lambda s: score[s].max()) for bag, label in zip(bags, toxic) if label and bag]
         witnesses, times = np.unique([s[np.argmax(score[s])] for s in worst], return_counts=True)
-        negative = np.setdiff1d(np.union1d(spread, clean[first(score[clean], 10_000)]), witnesses[counts[0, witnesses] == 0])
+        negative = np.setdiff1d(np.union1d(spread, clean[first(score[clean], 6_000)]), witnesses[counts[0, witnesses] == 0])
         chosen = np.concatenate([witnesses, negative]).astype(int)
         if len(new := np.unique(chosen[place[chosen] < 0])):
             made = (similarities([words[i] for i in new], marks) @ root).astype(np.float32)
@@ -139,7 +143,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int
             rows = np.concatenate([rows, made]) if rows.shape[1] else made
         y = np.repeat([1.0, -1.0], [len(witnesses), len(negative)])
         weight = np.concatenate([times / times.sum(), np.full(len(negative), 1 / max(1, len(negative)))])
-        beta = separate(np.column_stack([rows[place[chosen]], np.ones(len(chosen))]), y, weight)
+        beta = separate(np.column_stack([rows[place[chosen]], np.ones(len(chosen), np.float32)]), y, weight)
         keys, values = triples(marks)
         weights = np.zeros(CODES**3)
         np.add.at(weights, keys, values * (root @ beta[:-1])[:, None])
@@ -155,7 +159,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 200, rounds: int
     return ToxicityModel(model.weights, model.offset, float(fit[0]), float(fit[1]))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = 3000) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = 2500) -> ToxicityModel:
     """Train on at most ``most`` toxic and ``most`` clean labelled documents, chosen by a hash of their ids."""
     marked = labels.filter(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = [marked.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label in (0, 1)]

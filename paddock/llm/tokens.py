@@ -29,7 +29,7 @@ END_MARKS = frozenset(".,;:!?")
 #: Letters below this code point have one composed form and one lower-case form in every Unicode version.
 FIRST_UNSTABLE = "\u0250"
 #: Distinct pre-tokens that a worker remembers, about 200 bytes each.
-PIECES_KEPT = 600_000
+PIECES_KEPT = 1_200_000
 #: Positions within a piece fit below this shift in a queue entry; the merge rank stands above.
 POSITION_BITS = 40
 
@@ -37,7 +37,7 @@ POSITION_BITS = 40
 class Remembered(dict):
     """Results by piece. It is emptied when full, and long pieces are not kept, so a worker's memory stays bounded."""
 
-    def __init__(self, compute: Callable, most: int = 400_000, longest: int = 64):
+    def __init__(self, compute: Callable, most: int = 600_000, longest: int = 64):
         super().__init__()
         self.compute, self.most, self.longest = compute, most, longest
 

@@ -27,8 +27,8 @@ _COMMIT_SCHEMA = T.StructType([
 ])
 
 
-# extracts keep text exactly: no trimming of blanks on write or read
-_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# extracts keep text exactly: no trimming of blanks on write or read, and quotes doubled as most tools expect
+_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _nullable(schema: T.StructType) -> T.StructType:

@@ -37,20 +37,18 @@ def _slot(name: str, source: str) -> str:
 
 
 def feed_stream(spark: SparkSession, folder: str, file_glob: str = FEED_FILE, files_per_batch: int | None = None) -> DataFrame:
-    """Feed results arriving as Parquet files in ``folder``, read with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["feed_results"]).option("pathGlobFilter", file_glob)
+    """Feed results arriving in ``folder``, as files or as folders of part files that match ``file_glob``."""
+    reader = spark.readStream.schema(SCHEMAS["feed_results"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{{{file_glob}}}")  # in braces even a plain name is a pattern, which may be a file
 
 
-def run_available(
-    stream: DataFrame, name: str, source: str, handle: Callable[[DataFrame, int], None], timeout_s: float | None = None
-) -> None:
+def run_available(stream: DataFrame, name: str, source: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Process everything available now, then stop; progress goes to the checkpoint folder."""
     ckpt = f"{checkpoint_dir(stream.sparkSession)}/streams/{_slot(name, source)}"
     q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", ckpt).trigger(availableNow=True).start()
-    q.awaitTermination(timeout_s)
+    q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
 

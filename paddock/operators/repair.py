@@ -73,15 +73,13 @@ def repoint(df: DataFrame, col: str, resolved: DataFrame, out: str | None = None
 def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> DataFrame:
     """node, component (smallest node id in it), for every node with a link to another node.
 
-    Large-star and small-star steps alternate until the links no longer change.  A large-star step links each node's
+    Large-star and small-star steps alternate until every component is a star around its smallest node.  A large-star step links each node's
     larger neighbours to the smallest node around it, a small-star step does so for its smaller neighbours and itself.
-    Both keep components as they are and end with every node linked to its component's smallest; chains shorten
-    by a constant factor per round, so long ones need few rounds.  All work is keyed by node, never by component.
+    Both keep components as they are; chains shorten by a constant factor per round, so long ones need few rounds.  All work is keyed by node, never by component.
     """
     links = edges.select(F.greatest(src, dst).alias("u"), F.least(src, dst).alias("v")).filter(F.col("u") != F.col("v"))
-    links, before = save_rows(links.distinct()), None
-    while (state := _fingerprint(links)) != before:
-        before = state
+    links = save_rows(links.distinct())
+    while not _only_stars(links):
         around = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = around.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         # the larger neighbours of u are the links' upper ends, found under their lower end
@@ -93,9 +91,13 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b") -> Da
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    """Tells two sets of links apart."""
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.bit_xor(F.xxhash64("v", "u"))).first())
+def _only_stars(links: DataFrame) -> bool:
+    """Whether no node has two smaller neighbours, or neighbours on both sides."""
+    ends = links.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        links.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("smaller"), F.max("down").alias("larger"))
+    return not nodes.agg(F.max((F.col("smaller") + F.col("larger") > 1) & (F.col("smaller") > 0))).first()[0]
 
 
 def consolidate(

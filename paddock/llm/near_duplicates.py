@@ -190,7 +190,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     texts = numbered_texts(documents, text_column)
     signed = save_rows(signed_documents(texts, words))
     firsts = signed.filter("class IS NOT NULL").groupBy("class").agg(F.min("row").alias("row"))
-    classes = signed.join(firsts.select("row"), "row", "left_semi")
+    classes = save_rows(signed.join(firsts.select("row"), "row", "left_semi").drop("n_shingles"))
     banded = classes.select("class", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").count().filter("count > 1").select("band")
     members = save_rows(banded.join(shared, "band"))
@@ -198,17 +198,18 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     sets = save_rows(class_sets(texts, wanted, words))
     signatures = classes.select("class", "signature")
 
-    links, groups = None, None
+    groups = None
     for step in range(3):
         if groups is None:
             grouped = members.withColumn("group", F.col("class"))
         else:
             grouped = members.join(groups, "class", "left").withColumn("group", F.coalesce("group", "class"))
         found = confirmed(centre_pairs(grouped, step), signatures, sets, percent) if step < 2 else remaining_links(grouped, sets, percent)
-        if links is not None and found.isEmpty():
-            continue
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links).select(F.col("node").alias("class"), F.col("component").alias("group"))
+        if groups is not None:
+            if found.isEmpty():
+                continue
+            found = found.unionByName(groups.select(F.col("class").alias("a"), F.col("group").alias("b")))
+        groups = connected_components(found).select(F.col("node").alias("class"), F.col("component").alias("group"))
     return signed.select("row", "n_shingles", "class").join(groups, "class", "left").select("row", "n_shingles", F.coalesce("group", "class").alias("group"))
 
 

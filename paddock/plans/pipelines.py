@@ -76,7 +76,9 @@ def load_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
                        ("wh_drivers", "driver_id"), ("wh_races", "race_id"), ("wh_positions", "position_id"),
                        ("wh_results", "entry_id")]:
         require_primary_key(frames[table], key, table)
-    require_unique(frames["wh_seasons"], ["season_year"], "wh_seasons")
+    for table, name in [("wh_seasons", "season_year"), ("wh_tracks", "track_name"), ("wh_teams", "team_name"),
+                        ("wh_drivers", "driver_full_name")]:
+        require_unique(frames[table], [name], table)
     require_unique(frames["wh_races"], ["season_id", "track_id", "race_day"], "wh_races")
     return store.commit(staged)["wh_results"]
 

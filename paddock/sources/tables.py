@@ -1,7 +1,7 @@
 """Declared schemas of the input tables and readers that apply them.
 
-Schemas are never inferred: each table is read with the StructType below, so a
-file whose columns drift fails at read time instead of deep inside a job.
+Each table is read with the StructType below. A stored table that lacks one of
+its columns is refused, since Spark would read that column as all NULL.
 """
 
 from __future__ import annotations
@@ -74,7 +74,10 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one input table under its declared schema."""
+    """Read one input table under its declared schema; raises if the stored table lacks a declared column."""
+    stored = {c.lower() for c in spark.read.parquet(table_path(base_dir, name)).columns}
+    if missing := [c for c in SCHEMAS[name].names if c.lower() not in stored]:
+        raise ValueError(f"{name} in {base_dir} has no column {', '.join(missing)}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 

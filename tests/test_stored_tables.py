@@ -1,6 +1,9 @@
 """Tables stored as folders of part files, and keys that are NULL."""
 
+import pytest
+
 from paddock.operators.mutate import key_collisions
+from paddock.sources.tables import read_table
 from paddock.streaming.results import results_stream_upsert
 
 
@@ -15,3 +18,10 @@ def test_rows_with_null_keys_are_kept(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, None), (5, "b")], "id long, k string")
     unique, colliding = key_collisions(rows, ["k"])
     assert {r.id for r in unique.collect()} == {3, 4, 5} and {r.id for r in colliding.collect()} == {1, 2}
+
+
+def test_a_renamed_column_is_refused(spark, small_dir, tmp_path):
+    drivers = spark.read.parquet(f"{small_dir}/feed_drivers.parquet")
+    drivers.withColumnRenamed("surname", "family_name").write.parquet(str(tmp_path / "feed_drivers.parquet"))
+    with pytest.raises(ValueError, match="surname"):
+        read_table(spark, str(tmp_path), "feed_drivers")

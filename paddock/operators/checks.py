@@ -9,6 +9,7 @@ they partition by the keys they test and run at any scale.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,11 +37,30 @@ def null_violations(df: DataFrame, id_col: str, cols: Sequence[str]) -> DataFram
 
 
 def orphan_rows(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL foreign key is absent from the parent key; NULL references pass."""
-    keys = parent.select(F.col(pk).alias("_pk")).distinct()
+    """Child rows whose non-NULL foreign key is absent from the parent key; NULL references pass.
+
+    The parent keys stay as they are: repeated ones change nothing here, and without a grouping below the join, adaptive
+    execution can split the rows of a hot key over several tasks.
+    """
+    keys = parent.select(F.col(pk).alias("_pk"))
     return child.filter(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("_pk"), "left_anti")
 
 
+def reference_values(references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """(fk_column, fk_value): every value that each foreign key may take, for (foreign key, parent, parent key) triples."""
+    return reduce(
+        DataFrame.unionByName,
+        [parent.select(F.lit(fk).alias("fk_column"), F.col(pk).alias("fk_value")) for fk, parent, pk in references],
+    )
+
+
+def orphan_references(child: DataFrame, key: str, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """(key, fk_column, fk_value) per unknown non-NULL reference: ``orphan_rows`` for several keys in one pass over ``child``."""
+    pairs = F.array(*[F.struct(F.lit(fk).alias("fk_column"), F.col(fk).alias("fk_value")) for fk, _, _ in references])
+    held = child.select(key, F.inline(pairs)).filter(F.col("fk_value").isNotNull())
+    return held.join(reference_values(references), ["fk_column", "fk_value"], "left_anti").select(key, "fk_column", "fk_value")
+
+
 def domain_violations(
     df: DataFrame,
     id_col: str,

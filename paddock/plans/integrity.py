@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from paddock.functions import full_name, is_valid_start_time, name_key
 from paddock.operators import checks
-from paddock.operators.relational import presence_flag
 from paddock.plans.feed import current_results
 from paddock.sources.store import TableStore
 from paddock.sources.tables import FEED_KEYS, Tables
@@ -85,20 +84,14 @@ RESULT_REFERENCES = [
 ]
 
 
-def _orphans(t: Tables, cur: DataFrame) -> DataFrame:
-    parts = [
-        checks.orphan_rows(cur.select("result_id", fk), fk, getattr(t, parent), pk).select(
-            "result_id", F.lit(fk).alias("fk_column"), F.col(fk).alias("fk_value")
-        )
-        for fk, parent, pk in RESULT_REFERENCES
-    ]
-    return _union(parts)
+def _references(t: Tables) -> list[tuple[str, DataFrame, str]]:
+    return [(fk, getattr(t, parent), pk) for fk, parent, pk in RESULT_REFERENCES]
 
 
 def orphan_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current feed results whose driver, constructor or race is unknown; NULL references pass."""
     t = Tables(spark, sf_dir)
-    return _orphans(t, current_results(t))
+    return checks.orphan_references(current_results(t), "result_id", _references(t))
 
 
 ORPHAN_RESULTS_SQL = " UNION ALL ".join(
@@ -190,25 +183,41 @@ def _count_outside(cols: Sequence[str]):
     return reduce(lambda a, b: a + b, [F.count_if((F.col(c) < SMALL_LOW) | (F.col(c) > SMALL_HIGH)) for c in cols])
 
 
+def _result_violations(t: Tables, cur: DataFrame) -> DataFrame:
+    """(rule_name, violations) of the not-NULL, range and foreign-key rules over ``cur``, from one pass.
+
+    Rows are counted per referenced id before the ids are looked up, so a constructor with many results is one row there.
+    """
+    each = lambda flags: reduce(lambda a, b: a + b, [F.coalesce(f, F.lit(False)).cast("bigint") for f in flags])
+    held = {
+        **{fk: F.col(fk) for fk, _, _ in RESULT_REFERENCES},
+        "nn_required": each(F.col(c).isNull() for c in FEED_REQUIRED),
+        "domain": each((F.col(c) < SMALL_LOW) | (F.col(c) > SMALL_HIGH) for c in _FEED_RANGE_COLS),
+    }
+    pairs = F.array(*[F.struct(F.lit(n).alias("fk_column"), c.alias("fk_value")) for n, c in held.items()])
+    tallies = cur.select(F.inline(pairs)).groupBy("fk_column", "fk_value").agg(F.count(F.lit(1)).alias("n"))
+    known = checks.reference_values(_references(t)).distinct().withColumn("known", F.lit(True))
+    is_reference = F.col("fk_column").isin([fk for fk, _, _ in RESULT_REFERENCES])
+    orphans = F.when(F.col("fk_value").isNotNull() & F.col("known").isNull(), F.col("n")).otherwise(0)
+    return (
+        tallies.join(known, ["fk_column", "fk_value"], "left")
+        .groupBy(F.when(is_reference, F.concat(F.lit("fk_results_"), F.regexp_replace("fk_column", "_id$", ""))).otherwise(F.col("fk_column")).alias("rule_name"))
+        .agg(F.sum(F.when(is_reference, orphans).otherwise(F.col("fk_value") * F.col("n"))).alias("violations"))
+    )
+
+
 def constraint_report(spark: SparkSession, sf_dir: str, disabled: Sequence[str] = ()) -> DataFrame:
     """One row per integrity rule: type, whether enforced, and its violation count.
 
-    Each rule counts what its check job returns.  The current feed rows are
-    derived once and carry presence flags for their three references, so the
-    not-NULL, foreign-key and range rules over them come out of a single
+    Each rule counts what its check job returns.  The not-NULL, foreign-key
+    and range rules over the current feed rows come out of a single
     aggregation; key rules are one grouping each.  Disabled rules are still
     counted.
     """
     t = Tables(spark, sf_dir)
     cur = current_results(t).select("result_id", *FEED_REQUIRED, *_FEED_RANGE_COLS)
-    for fk, parent, pk in RESULT_REFERENCES:
-        cur = presence_flag(cur, getattr(t, parent), fk, pk, "_has_" + fk)
     parts = [
-        _counts(cur, {
-            "nn_required": _count_nulls(FEED_REQUIRED),
-            **{f"fk_results_{fk[:-3]}": F.count_if(F.col(fk).isNotNull() & ~F.col("_has_" + fk)) for fk, _, _ in RESULT_REFERENCES},
-            "domain": _count_outside(_FEED_RANGE_COLS),
-        }),
+        _result_violations(t, cur),
         _counts(checks.key_violations(cur.select(*RESULTS_BUSINESS_KEY), RESULTS_BUSINESS_KEY), {"uk_results": F.count(F.lit(1))}),
         _counts(t.manual_results.dropDuplicates(["entry_id"]), {
             "nn_required": _count_nulls(MANUAL_REQUIRED), "domain": _count_outside(["car_number"]),
@@ -380,25 +389,22 @@ def _rule_rows(df: DataFrame, table: str, key: str, rules: list[tuple[str, objec
 def feed_violations(t: Tables) -> DataFrame:
     """(table_name, record_id, rule) for every failing feed record, one row per distinct triple.
 
-    Each table is read once: reference checks become presence flags from
-    left joins against the distinct parent keys, and every rule of the table
-    is evaluated on the same rows.
+    All references of a table are looked up in one pass, and the rules on its
+    own values in another, which needs no shuffle.
     """
-    fr = t.feed_results.select("result_id", "driver_id", "race_id", "constructor_id", "number", "laps")
-    for fk, parent, pk in RESULT_REFERENCES:
-        fr = presence_flag(fr, getattr(t, parent), fk, pk, "_has_" + fk)
-    result_rules = [
-        ("orphan_" + fk[:-3], F.col(fk).isNotNull() & ~F.col("_has_" + fk)) for fk, _, _ in RESULT_REFERENCES
-    ] + [(c + "_range", (F.col(c) < SMALL_LOW) | (F.col(c) > SMALL_HIGH)) for c in ["number", "laps"]]
-    races = presence_flag(t.feed_races.select("race_id", "circuit_id", "time"), t.feed_circuits, "circuit_id", "circuit_id", "_hc")
-    race_rules = [
-        ("orphan_circuit", F.col("circuit_id").isNotNull() & ~F.col("_hc")),
-        ("start_time", ~is_valid_start_time("time")),
-    ]
+    ranges = [(c + "_range", (F.col(c) < SMALL_LOW) | (F.col(c) > SMALL_HIGH)) for c in ["number", "laps"]]
     parts = [
-        _rule_rows(fr, "feed_results", "result_id", result_rules),
-        _rule_rows(races, "feed_races", "race_id", race_rules),
+        _rule_rows(t.feed_results, "feed_results", "result_id", ranges),
+        _rule_rows(t.feed_races, "feed_races", "race_id", [("start_time", ~is_valid_start_time("time"))]),
     ]
+    for table, key, references in [
+        ("feed_results", "result_id", _references(t)),
+        ("feed_races", "race_id", [("circuit_id", t.feed_circuits, "circuit_id")]),
+    ]:
+        rule = F.concat(F.lit("orphan_"), F.regexp_replace("fk_column", "_id$", ""))
+        parts.append(checks.orphan_references(getattr(t, table), key, references).select(
+            F.lit(table).alias("table_name"), F.col(key).alias("record_id"), rule.alias("rule")
+        ))
     for table, key, text in [
         ("feed_circuits", "circuit_id", F.col("name")),
         ("feed_drivers", "driver_id", full_name("forename", "surname")),
@@ -409,17 +415,16 @@ def feed_violations(t: Tables) -> DataFrame:
 
 
 def validate_feed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Validate the five feed tables; write clean records per table and the quarantine; return the quarantine."""
+    """Validate the five feed tables; write clean records per table and the quarantine together; return the quarantine."""
     t = Tables(spark, sf_dir)
-    bad = feed_violations(t)
     store = TableStore(spark)
-    quarantine = store.write_table("feed_quarantine", bad)
+    staged = store.stage({"feed_quarantine": feed_violations(t)})
+    quarantine = staged.frames["feed_quarantine"]
     clean = {}
     for table, key in FEED_KEYS.items():
         failing = quarantine.filter(F.col("table_name") == table).select(F.col("record_id").alias(key)).distinct()
         clean[f"clean_{table}"] = getattr(t, table).join(failing, key, "left_anti")
-    store.write_tables(clean)
-    return quarantine
+    return store.commit(staged, store.stage(clean))["feed_quarantine"]
 
 
 VALIDATE_FEED_FILES_SQL = """

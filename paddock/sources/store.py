@@ -1,8 +1,8 @@
 """A versioned table store with an append-only commit log.
 
-Each job run writes its tables into fresh folders ``<root>/<table>/run=<id>``
+Each job run writes its tables into fresh folders ``<root>/run=<id>/<table>``
 and, only after every table of the run is written, appends one row per table
-to ``<root>/_commits``.  Readers take the newest committed run of a table.  A
+to ``<root>/_commits``.  So a table's folder never holds more than one version.  Readers take the newest committed run of a table.  A
 run that stops part-way leaves folders that no commit names, so no reader
 ever sees a partial table, and nothing is deleted or overwritten in place.
 """
@@ -49,7 +49,7 @@ class TableStore:
         self.root = (root or output_dir(spark)).rstrip("/")
 
     def _path(self, name: str, run_id: str) -> str:
-        return f"{self.root}/{name}/run={run_id}"
+        return f"{self.root}/run={run_id}/{name}"
 
     def _write(self, name: str, df: DataFrame, run_id: str, fmt: str) -> None:
         writer = df.write.mode("errorifexists")
@@ -66,14 +66,14 @@ class TableStore:
         frames = {name: self._read_run(name, run_id, fmt, tables[name].schema) for name in tables}
         return StagedRun(run_id, fmt, frames)
 
-    def commit(self, run: "StagedRun") -> dict[str, DataFrame]:
-        """Make every table of a staged run visible at once, by one append to the commit log."""
+    def commit(self, *runs: "StagedRun") -> dict[str, DataFrame]:
+        """Make every table of the staged runs visible at once, by one append to the commit log."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(name, run.run_id, run.fmt, now) for name in run.frames]
+        rows = [(name, run.run_id, run.fmt, now) for run in runs for name in run.frames]
         self.spark.createDataFrame(rows, _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             f"{self.root}/_commits"
         )
-        return run.frames
+        return {name: df for run in runs for name, df in run.frames.items()}
 
     def write_tables(self, tables: dict[str, DataFrame], fmt: str = "parquet") -> dict[str, DataFrame]:
         """Write all tables of one run, then commit them together; return them read back."""

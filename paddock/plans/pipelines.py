@@ -1,4 +1,4 @@
-"""End-to-end jobs: load the warehouse, merge the history, re-key to feed ids, publish extracts.
+"""End-to-end jobs: load the warehouse, re-key to feed ids, publish extracts.
 
 Each job checks its keys before anything is written, then writes all of its
 tables as one committed run of the table store: a job stopped part-way leaves
@@ -7,7 +7,6 @@ no table that a reader could pick up.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +14,8 @@ from paddock.functions import name_key
 from paddock.operators import checks
 from paddock.operators.keys import dense_ids
 from paddock.plans import merging, reports
-from paddock.plans.dimensions import keyed_names, require_primary_key, track_information_frame, unique_circuits
-from paddock.plans.feed import points_scale
+from paddock.plans.dimensions import keyed_names, require_primary_key, unique_circuits
+from paddock.plans.feed import current_results, driver_names, points_scale
 from paddock.sources.store import TableStore
 from paddock.sources.tables import Tables
 
@@ -100,49 +99,27 @@ LEFT JOIN d ON lower(trim(m.driver_full_name)) = d.k LEFT JOIN tm ON lower(trim(
 """
 
 
-def merge_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the whole feed into the local warehouse: dimensions by natural key, then results by (driver, race).
-
-    Writes merged tracks, drivers, teams, races and results with every reject
-    table as one committed run.  Returns the merged results with the merged
-    race id of their (season, track).
-    """
-    t = Tables(spark, sf_dir)
-    tracks, rej_circuits = merging.merge_tracks_frames(t)
-    drivers, rej_drivers = merging.merge_drivers_frames(t)
-    teams, rej_teams = merging.merge_teams_frames(t)
-    races, collisions = merging.merge_races_frames(t)
-    flagged = merging.flagged_current_results(t).persist(StorageLevel.MEMORY_AND_DISK)
-    results = merging.merge_results_frame(t, flagged).join(
-        races.select("season_year", "track_key", "race_id"), ["season_year", "track_key"], "left"
-    ).select(*merging.MERGED_RESULT_COLUMNS, "race_id")
-    frames = {
-        "history_tracks": tracks, "history_drivers": drivers, "history_teams": teams, "history_races": races,
-        "history_results": results, "history_rejected_circuits": rej_circuits, "history_rejected_drivers": rej_drivers,
-        "history_rejected_constructors": rej_teams, "history_colliding_races": collisions,
-        "history_untranslatable_results": merging.unmapped_frame(t, flagged),
-    }
-    store = TableStore(spark)
-    staged = store.stage(frames)
-    require_unique(staged.frames["history_tracks"], ["track_name"], "history_tracks")
-    require_primary_key(staged.frames["history_races"], "race_id", "history_races")
-    flagged.unpersist()
-    return store.commit(staged)["history_results"]
+_REKEYED = ["race_id", "track_id", "season_year", "race_day", "driver_full_name", "team_name", "car_number", "quali_position",
+            "start_position", "finish_position"]
 
 
 def rekey_to_feed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rebuild tracks and races keyed by feed ids and carry the new keys into the hand-typed results.
+    """Rebuild tracks and races keyed by feed ids and carry the new keys into all results.
 
     Tracks take the circuit id of their short name, races the feed race id of
-    their (season, circuit, day); the hand-typed entries are re-pointed at both
-    in the same run.  Entries whose track or race has no feed counterpart keep
-    NULL keys.  Returns the re-keyed entries.
+    their (season, circuit, day); hand-typed entries and the feed's current
+    results are pointed at both in the same run.  Results whose track or race
+    is unknown keep NULL keys.  Returns all re-keyed results.
     """
     t = Tables(spark, sf_dir)
-    tracks = track_information_frame(t)
+    sheet = keyed_names(t.track_sheet, "track_name", "_typed")
+    tracks = t.feed_circuits.join(sheet, name_key("circuit_ref") == F.col("_key"), "left").select(
+        F.col("circuit_id").alias("track_id"), F.coalesce("_typed", "circuit_ref").alias("short_name"),
+        F.col("name").alias("track_full_name"), F.col("location").alias("city"), "country", F.col("alt").alias("altitude"),
+    )
     circuits = unique_circuits(t.feed_circuits).select(F.col("_key").alias("_tkey"), F.col("circuit_id").alias("track_id"))
-    races = t.feed_races.select(
-        "race_id", F.col("year").alias("season_year"), F.col("circuit_id").alias("track_id"), F.col("date").alias("race_day"),
+    races = t.feed_races.join(tracks.select("track_id"), F.col("circuit_id") == F.col("track_id"), "left").select(
+        "race_id", F.col("year").alias("season_year"), "track_id", F.col("date").alias("race_day"),
         F.when(F.col("time") != F.lit("\\N"), F.col("time")).alias("race_start_time"),
     )
     # a (season, circuit, day) shared by two feed races has no single new key
@@ -153,11 +130,18 @@ def rekey_to_feed_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
         t.manual_results.dropDuplicates(["entry_id"]).withColumn("_tkey", name_key("track_name"))
         .join(circuits, "_tkey", "left")
         .join(race_keys, ["season_year", "track_id", "race_day"], "left")
-        .select("entry_id", "race_id", "track_id", "season_year", "race_day", "driver_full_name", "team_name",
-                "car_number", "quali_position", "start_position", "finish_position")
+        .select("entry_id", F.lit(None).cast("bigint").alias("result_id"), *_REKEYED)
+    )
+    teams = t.feed_constructors.select("constructor_id", F.col("name").alias("team_name"))
+    history = (
+        current_results(t).join(driver_names(t), "driver_id", "left").join(teams, "constructor_id", "left")
+        .withColumnRenamed("race_id", "_race").join(races, F.col("_race") == F.col("race_id"), "left")
+        .withColumnsRenamed({"number": "car_number", "grid": "start_position", "position": "finish_position"})
+        .withColumn("quali_position", F.lit(None).cast("int"))
+        .select(F.lit(None).cast("bigint").alias("entry_id"), "result_id", *_REKEYED)
     )
     store = TableStore(spark)
-    staged = store.stage({"feed_keyed_tracks": tracks, "feed_keyed_races": races, "feed_keyed_results": entries})
+    staged = store.stage({"feed_keyed_tracks": tracks, "feed_keyed_races": races, "feed_keyed_results": entries.unionByName(history)})
     require_primary_key(staged.frames["feed_keyed_tracks"], "track_id", "feed_keyed_tracks")
     require_primary_key(staged.frames["feed_keyed_races"], "race_id", "feed_keyed_races")
     return store.commit(staged)["feed_keyed_results"]
@@ -168,18 +152,19 @@ WITH c AS (SELECT circuit_id, lower(trim(circuit_ref)) AS k FROM feed_circuits
            QUALIFY count(*) OVER (PARTITION BY lower(trim(circuit_ref))) = 1),
 r AS (SELECT year, circuit_id, date, min(race_id) AS race_id FROM feed_races GROUP BY ALL HAVING count(*) = 1),
 m AS (SELECT DISTINCT ON (entry_id) * FROM manual_results)
-SELECT m.entry_id, r.race_id, c.circuit_id AS track_id, m.season_year, m.race_day, m.driver_full_name, m.team_name,
+SELECT m.entry_id, NULL::BIGINT AS result_id, r.race_id, c.circuit_id AS track_id, m.season_year, m.race_day, m.driver_full_name, m.team_name,
        m.car_number, m.quali_position, m.start_position, m.finish_position
 FROM m LEFT JOIN c ON lower(trim(m.track_name)) = c.k
 LEFT JOIN r ON r.year = m.season_year AND r.circuit_id = c.circuit_id AND r.date = m.race_day
+UNION ALL
+SELECT NULL, f.result_id, g.race_id, c.circuit_id, g.year, g.date,
+       CASE WHEN d.driver_id IS NOT NULL THEN concat(coalesce(d.forename, ''), ' ', coalesce(d.surname, '')) END, k.name,
+       f.number, NULL, f.grid, f.position
+FROM (SELECT * FROM feed_results QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at DESC) = 1) f
+LEFT JOIN feed_races g ON f.race_id = g.race_id LEFT JOIN feed_circuits c ON g.circuit_id = c.circuit_id
+LEFT JOIN feed_drivers d ON f.driver_id = d.driver_id LEFT JOIN feed_constructors k ON f.constructor_id = k.constructor_id
 """
 
-MERGE_HISTORY_SQL = f"""
-SELECT h.*, r.race_id FROM ({merging.MERGE_RESULTS_SQL}) h
-LEFT JOIN ({merging.MERGE_RACES_SQL}) r ON h.season_year = r.season_year AND h.track_key = r.track_key
-"""
-
-
 EXTRACTS = {
     "team_points": reports.team_points,
     "driver_points": reports.driver_points,

@@ -38,17 +38,20 @@ def test_interrupted_run_leaves_no_table(spark):
     assert store.latest_run("probe2") is None
 
 
-def test_merge_history_and_rekey(spark, odd_dir):
-    res = pipelines.merge_history(spark, odd_dir)
-    n_manual = duck(odd_dir, "SELECT count(DISTINCT entry_id) AS n FROM manual_results").n[0]
-    assert res.filter("entry_id IS NOT NULL").count() == n_manual
-    rk = pipelines.rekey_to_feed_ids(spark, odd_dir)
-    assert rk.count() == n_manual
-    tracks = TableStore(spark).read_table("feed_keyed_tracks")
-    orphans = rk.filter("track_id IS NOT NULL").join(tracks.withColumnRenamed("track_id", "t"), F.col("track_id") == F.col("t"), "left_anti")
-    assert orphans.count() == 0
-
-
-def test_history_and_rekey_match_sql(spark, odd_dir):
-    assert_same_rows(pipelines.merge_history(spark, odd_dir), duck(odd_dir, pipelines.MERGE_HISTORY_SQL))
-    assert_same_rows(pipelines.rekey_to_feed_ids(spark, odd_dir), duck(odd_dir, pipelines.REKEY_TO_FEED_IDS_SQL))
+def test_rekey_points_all_results_at_feed_ids(spark, odd_dir):
+    got = pipelines.rekey_to_feed_ids(spark, odd_dir)
+    assert_same_rows(got, duck(odd_dir, pipelines.REKEY_TO_FEED_IDS_SQL))
+    store = TableStore(spark)
+    for id_col, table in [("track_id", "feed_keyed_tracks"), ("race_id", "feed_keyed_races")]:
+        known = store.read_table(table).select(id_col)
+        assert got.filter(F.col(id_col).isNotNull()).join(known, id_col, "left_anti").isEmpty()
+
+
+def test_each_publication_has_a_folder_of_its_own(spark, odd_dir):
+    store = TableStore(spark)
+    pipelines.publish_report_extracts(spark, odd_dir)
+    first = store.table_path("extract_team_points")
+    pipelines.publish_report_extracts(spark, odd_dir)
+    second = store.table_path("extract_team_points")
+    read = lambda path: spark.read.option("header", True).option("recursiveFileLookup", True).csv(path).count()
+    assert first != second and read(first) == read(second) == store.read_table("extract_team_points").count()

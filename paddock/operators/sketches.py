@@ -1,59 +1,16 @@
-"""Approximate aggregation in one pass.
-
-``heavy_hitters`` runs the Misra-Gries frequent-items summary inside each
-partition (over Arrow batches: an exact count of the batch is merged into a
-summary of at most ``k`` counters, then the (k+1)-th largest counter is
-subtracted from all).  Merged summaries keep the Misra-Gries guarantee: an
-estimate never exceeds the true count and falls short by at most n/(k+1).
-Only the summaries leave the partitions; they are added up by an ordinary
-keyed aggregation, so no task ever sees more than one partition's rows.
-"""
+"""Frequent items of a column."""
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.session import cut_lineage
-
-
-def _summarize(key: str, k: int):
-    def run(batches):
-        counts = pd.Series(dtype="int64")
-        n = 0
-        for pdf in batches:
-            col = pdf[key].dropna()
-            n += len(pdf)
-            counts = counts.add(col.value_counts(), fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts - cut
-                counts = counts[counts > 0]
-        rows = pd.DataFrame({"item": counts.index.astype("int64"), "cnt": counts.values.astype("int64"), "n": 0})
-        marker = pd.DataFrame({"item": [None], "cnt": [0], "n": [n]})
-        yield pd.concat([rows, marker], ignore_index=True).astype({"cnt": "int64", "n": "int64"})
-
-    return run
-
 
-def heavy_hitters(df: DataFrame, key: str, share: float, error: float = 0.001) -> DataFrame:
-    """Items of ``key`` holding more than ``share`` of the rows; none below ``share - error`` is returned.
+def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
+    """Values of ``key`` that more than ``share`` of all rows hold, with their number of rows as ``est_rows``.
 
-    ``est_rows`` undercounts by at most ``error`` * n and never overcounts.
+    Each task counts its own rows first, so a very common value costs no more than a rare one.
     """
-    k = math.ceil(1.0 / error)  # undercount bound n/(k+1) < error * n
-    summaries = df.select(F.col(key).cast("long").alias(key)).mapInPandas(
-        _summarize(key, k), "item long, cnt long, n long"
-    )
-    # at most k counters per partition: small, and kept so the scan is not repeated for the result
-    totals = cut_lineage(summaries.groupBy("item").agg(F.sum("cnt").alias("est_rows"), F.sum("n").alias("_n")))
-    # the row count arrives with the summaries; it is a single number
-    n_all = totals.filter(F.col("item").isNull()).select("_n").first()
-    n = 0 if n_all is None or n_all[0] is None else int(n_all[0])
-    return (
-        totals.filter(F.col("item").isNotNull() & (F.col("est_rows") > F.lit((share - error) * n)))
-        .select(F.col("item").alias(key), "est_rows")
-    )
+    least = share * df.count()  # answered from the files' footers
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("est_rows"))
+    return counts.filter(F.col("est_rows") > least)

@@ -42,5 +42,5 @@ def approx_race_time_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def top_constructors_heavy_hitters(spark: SparkSession, sf_dir: str, share: float = 0.01) -> DataFrame:
-    """Constructors fielding at least ``share`` of all stored entries, found in one pass with bounded memory."""
+    """Constructors fielding more than ``share`` of all stored entries."""
     return heavy_hitters(Tables(spark, sf_dir).feed_results, "constructor_id", share)

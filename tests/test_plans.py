@@ -2,6 +2,7 @@
 
 import pytest
 
+from paddock.operators.mutate import merge_upsert
 from paddock.plans import integrity, merging, reports, seasons
 
 
@@ -86,3 +87,17 @@ def test_map_side_limit_can_be_switched_off(spark, small_dir):
         assert sorted(map(tuple, df.collect()), key=str) == before
     finally:
         spark.conf.unset(key)
+
+
+def test_orphans_come_from_one_scan_of_the_results(spark, small_dir):
+    plan = _plan(integrity.orphan_results(spark, small_dir))
+    assert sum("FileScan" in line and "feed_results.parquet" in line for line in plan.splitlines()) == 1
+
+
+def test_upsert_groups_only_source_rows_that_a_target_has(spark):
+    source = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int")
+    target = spark.createDataFrame([("b", 0)], "k string, v int")
+    plan = merge_upsert(target, source, ["k"], {"v": "v"}, {"k": "k", "v": "v"}).merged._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    grouped = next(i for i, line in enumerate(lines) if "Aggregate [k" in line)
+    assert any("LeftSemi" in line for line in lines[grouped + 1 : grouped + 4])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from paddock.session import ship_library
+from paddock.session import save_rows, ship_library
 
 #: Columns in, columns out: lists by column name.
 ColumnsFunction = Callable[[dict[str, list]], dict[str, list]]
@@ -48,9 +48,18 @@ def identified_texts(df: DataFrame, id_column: str = "doc_id", text_column: str
     return df.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
 
 
-def numbered_texts(df: DataFrame, text_column: str = "text") -> DataFrame:
-    """``row, text`` with a number for each row. ``df`` must be stored rows, which Spark numbers alike in each reading."""
-    return df.select(F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """``row, document``: each row's number and all its columns, stored together.
+
+    Spark numbers rows by file splits, which may differ in the next reading, so whatever is joined by ``row`` must come
+    from this one table.
+    """
+    return save_rows(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")))
+
+
+def numbered_texts(numbered: DataFrame, text_column: str = "text") -> DataFrame:
+    """``row, text`` of ``numbered_rows``; NULL counts as empty."""
+    return numbered.select("row", F.coalesce(F.col("document").getField(text_column), F.lit("")).alias("text"))
 
 
 def tokenizer_file(spark: SparkSession, name: str, folder: str | None = None) -> str:

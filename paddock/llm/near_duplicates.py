@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from paddock.llm.batches import map_batches, numbered_texts
+from paddock.llm.batches import map_batches, numbered_rows, numbered_texts
 from paddock.llm.rolling import mixed
 from paddock.operators.repair import connected_components
 from paddock.session import save_rows
@@ -181,13 +181,13 @@ def ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
-def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80, text_column: str = "text") -> DataFrame:
-    """``row, n_shingles, group`` for each document in the order of ``numbered_texts``.
+def near_duplicate_groups(numbered: DataFrame, words: int = 5, percent: int = 80, text_column: str = "text") -> DataFrame:
+    """``row, n_shingles, group`` for each document of ``numbered_rows``.
 
     Documents are linked if their shingle sets share at least ``percent`` per cent of their union; linked documents, and
     those linked through others, have the same ``group``. NULL, empty and blank texts have no group (NULL).
     """
-    texts = numbered_texts(documents, text_column)
+    texts = numbered_texts(numbered, text_column)
     signed = save_rows(signed_documents(texts, words))
     firsts = signed.filter("class IS NOT NULL").groupBy("class").agg(F.min("row").alias("row"))
     classes = save_rows(signed.join(firsts.select("row"), "row", "left_semi").drop("n_shingles"))
@@ -215,8 +215,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
 
 def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: the smallest id of each group, and whether a document has it."""
-    ids = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id")
-    rows = near_duplicate_groups(documents, words, percent).join(ids, "row")
+    numbered = numbered_rows(documents.select("doc_id", "text"))
+    rows = near_duplicate_groups(numbered, words, percent).join(numbered.select("row", "document.doc_id"), "row")
     least = rows.groupBy("group").agg(F.min("doc_id").alias("least"))
     component = F.coalesce("least", "doc_id")
     return rows.join(least, "group", "left").select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
@@ -224,8 +224,8 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
 
 def without_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The first row of each group, in all columns; texts without words all stay."""
-    groups = near_duplicate_groups(documents, words, percent)
+    numbered = numbered_rows(documents)
+    groups = near_duplicate_groups(numbered, words, percent)
     first = groups.filter("group IS NOT NULL").groupBy("group").agg(F.min("row").alias("first"))
-    repeated = groups.join(first, "group").filter(F.col("row") != F.col("first")).select(F.col("row").alias("_row"))
-    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
-    return numbered.join(repeated, "_row", "left_anti").drop("_row")
+    repeated = groups.join(first, "group").filter(F.col("row") != F.col("first")).select("row")
+    return numbered.join(repeated, "row", "left_anti").select("document.*")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.batches import map_batches, numbered_texts
+from paddock.llm.batches import map_batches, numbered_rows, numbered_texts
 from paddock.llm.rolling import mixed, prefix_hashes, span_hashes
 from paddock.session import save_rows
 
@@ -221,14 +221,14 @@ def kept_bytes(text: str, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*out, data[done:]])
 
 
-def spans_by_row(documents: DataFrame, length: int, text_column: str) -> DataFrame:
-    spans = repeated_spans(numbered_texts(documents, text_column), length)
+def spans_by_row(numbered: DataFrame, length: int, text_column: str) -> DataFrame:
+    spans = repeated_spans(numbered_texts(numbered, text_column), length)
     return spans.groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
 
 def repeated_text_report(documents: DataFrame, length: int = 400) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256``. NULL texts count as empty; texts shorter than ``length`` bytes
-    lose nothing. ``documents`` must be stored rows, which read the same each time."""
+    lose nothing."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -238,8 +238,8 @@ def repeated_text_report(documents: DataFrame, length: int = 400) -> DataFrame:
             removed = [sum(b - a for a, b in s) for s in spans]
             yield {"doc_id": batch.column("doc_id"), "n_bytes": [len(k) + r for k, r in zip(kept, removed)], "n_removed": removed, "n_spans": [len(s) for s in spans], "kept_sha256": [sha256(k).hexdigest() for k in kept]}
 
-    numbered = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row"))
-    rows = numbered.join(spans_by_row(documents, length, "text"), "row", "left").select("doc_id", "text", "spans")
+    numbered = numbered_rows(documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    rows = numbered.join(spans_by_row(numbered, length, "text"), "row", "left").select("document.*", "spans")
     return map_batches(rows, digest, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
@@ -249,8 +249,8 @@ def without_repeated_text(documents: DataFrame, length: int = 400, text_column:
     Characters that reach over a passage's end stay whole. Texts without repeats, and NULL, stay as they are; a text that
     consists of repeats becomes empty.
     """
-    columns, numbered = documents.columns, documents.withColumn("_row", F.monotonically_increasing_id())
-    spans = spans_by_row(documents, length, text_column).select(F.col("row").alias("_row"), F.col("spans").alias("_spans"))
+    columns, numbered = documents.columns, numbered_rows(documents)
+    rows = numbered.join(spans_by_row(numbered, length, text_column), "row", "left").select("document.*", F.col("spans").alias("_spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -262,7 +262,7 @@ def without_repeated_text(documents: DataFrame, length: int = 400, text_column:
                 texts.append(text)
             yield {name: batch.column(name) for name in columns} | {text_column: texts}
 
-    return map_batches(numbered.join(spans, "_row", "left"), cut, documents.schema)
+    return map_batches(rows, cut, documents.schema)
 
 
 def whole_characters(data: bytes, start: int, stop: int) -> tuple[int, int]:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from paddock.llm import fingerprints, near_duplicates, personal_data, repeated_text, toxicity, vector_search
@@ -53,6 +54,32 @@ def test_one_document_of_each_group_stays(documents):
     assert {0, 1, 2, 3, 7} <= ids and not {4, 8} & ids
 
 
+def test_files_split_anew_between_readings(spark, tmp_path, monkeypatch):
+    """Every table written changes how the next reading of the documents is split, as a changed cluster does."""
+    rng, write, splits = random.Random(8), DataFrameWriter.parquet, ["1g", "1k"]
+    texts = [prose(rng, 60) for _ in range(18)]
+    rows = [(i, texts[i % 18]) for i in range(24)]  # made up: the first six texts stand twice
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(6, "doc_id").write.parquet(str(tmp_path / "documents"))
+    stored = spark.read.parquet(str(tmp_path / "documents"))
+
+    def write_and_split(self, *args, **options):
+        write(self, *args, **options)
+        splits.reverse()
+        spark.conf.set("spark.sql.files.maxPartitionBytes", splits[0])
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_split)
+    try:
+        groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_components(stored).collect()}
+        firsts = sorted(r.text for r in near_duplicates.without_near_duplicates(stored).collect())
+        removed = {r.doc_id: r.n_removed for r in repeated_text.repeated_text_report(stored, 100).collect()}
+        cut = {r.doc_id: r.text for r in repeated_text.without_repeated_text(stored, 100).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert groups == {i: i % 18 for i, _ in rows} and firsts == sorted(texts)
+    assert removed == {i: len(t) if i % 18 < 6 else 0 for i, t in rows}
+    assert cut == {i: "" if i % 18 < 6 else t for i, t in rows}
+
+
 @pytest.mark.parametrize("together", [2000, 1])
 def test_repeated_text_equals_all_windows(documents, monkeypatch, together):
     monkeypatch.setattr(repeated_text, "SORTED_TOGETHER", together)

@@ -37,8 +37,9 @@ FIELD = re.compile(r"(?:" + "|".join(FIELD_NAMES) + r")\W{0,4}$", re.IGNORECASE)
 KEY_PREFIXES = ("AKIA", "ASIA", "sk-", "ghp_", "gho_", "xoxb-", "xoxp-", "AIza", "eyJ")
 PLAIN_NUMBER = re.compile(r"[A-Za-z]{0,3}[0-9]{1,6}(?:[.,:/-][0-9]{1,6})*[A-Za-z%]{0,3}")
 QUOTES = "\"'`()[]{}<>,;.!?"
-#: A candidate is read from at most this many characters around a digit, so very long runs cost no more than short ones.
-REACH = 200
+SPACE = re.compile(r"\s")
+#: Signs between a name and its value, with the name if another value stands before it in the same run.
+ASSIGNED = re.compile(r"(?:[&,;?][\"']?([A-Za-z_][\w-]{0,63})[\"']?)?[=:]+(?=[^=:])")
 
 
 class Span(NamedTuple):
@@ -89,27 +90,39 @@ def patterned(text: str) -> list[Span]:
     return spans
 
 
+def runs(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
+    """Runs of characters between white space and ``known`` spans that hold digits, each character read once."""
+    at = 0
+    for low, high in [*sorted((s.start, s.end) for s in known), (len(text), len(text))]:
+        while at < low and (digit := DIGITS.search(text, at, low)):
+            start = digit.start()
+            while start > at and not text[start - 1].isspace():
+                start -= 1
+            space = SPACE.search(text, digit.end(), low)
+            end = space.start() if space else low
+            yield start, end
+            at = end
+        at = max(at, high)
+
+
+def fields(text: str, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """A run's values and names, parted at assignment signs."""
+    for sign in ASSIGNED.finditer(text, start, end):
+        yield start, sign.start()
+        if sign[1]:
+            yield sign.span(1)
+        start = sign.end()
+    yield start, end
+
+
 def candidates(text: str, known: list[Span]) -> Iterator[tuple[Span, str, str]]:
     """Spans around digits that no pattern covers, with votes and features as keys."""
-    taken, done = sorted((s.start, s.end) for s in known), 0
-    for digits in DIGITS.finditer(text):
-        if digits.start() < done:
-            continue
-        start, end = digits.span()
-        low, high = max(done, start - REACH), min(len(text), end + REACH)
-        while start > low and not text[start - 1].isspace():
-            start -= 1
-        while end < high and not text[end].isspace():
-            end += 1
-        done = end
-        assigned = max(text.rfind("=", start, end), text.rfind(":", start, end))
-        if 0 <= assigned < end - 1:
-            start = assigned + 1
+    for start, end in (field for run in runs(text, known) for field in fields(text, *run)):
         while start < end and text[start] in QUOTES:
             start += 1
         while end > start and text[end - 1] in QUOTES:
             end -= 1
-        if end - start < 2 or any(a < end and start < b for a, b in taken):
+        if end - start < 2 or not DIGITS.search(text, start, end):
             continue
         value, before = text[start:end], text[max(0, start - 16) : start]
         yield Span("secret", start, end), votes(value, before), features(value, before)

@@ -126,6 +126,15 @@ def test_patterns_equal_plain_searches():
         assert personal_data.patterned(text) == wanted, text
 
 
+def test_long_credentials_are_whole_candidates():
+    """A made-up token with long stretches without digits, alone and next to other fields."""
+    token = "eyJ1" + "x" * 900 + "7" + "y" * 900
+    for text, others in ((f"see token={token} ok", []), (f'{{"password":"{token}","id":12345}}', ["12345"]), (f"me@here.org;key={token}", [])):
+        found = list(personal_data.candidates(text, personal_data.patterned(text)))
+        assert [text[s.start : s.end] for s, _, _ in found] == [token, *others]
+        assert found[0][1].startswith("0++")
+
+
 def test_credentials_are_learned_and_masked(spark):
     """Made-up credentials between plain numbers."""
     rng = random.Random(1)

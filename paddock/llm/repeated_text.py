@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from paddock.llm.batches import map_batches, numbered_rows, numbered_texts
 from paddock.llm.rolling import mixed, prefix_hashes, span_hashes
@@ -29,9 +30,9 @@ SORTED_TOGETHER = 2000
 
 
 def window_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """For each run of windows with one anchor: first window, number of windows, hash of the anchor, of all their bytes."""
+    """For each run of windows with one anchor: first window, number of windows, hash of the anchor, two hashes of all their bytes."""
     if len(data) < length:
-        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64, np.uint64))
     prefixes, anchor = prefix_hashes(data), max(1, length // 2)
     starts = np.arange(len(data) - anchor + 1)
     hashes = mixed(span_hashes(prefixes, starts, starts + anchor))
@@ -46,7 +47,13 @@ def window_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     near = starts[first] & ~int(PLACE)  # places are kept modulo the mask
     at = near + (least[first] & PLACE).astype(np.int64)
     at = np.where(at < first, at + int(PLACE) + 1, at)
-    return first, last - first + 1, hashes[at], mixed(span_hashes(prefixes, first, last + length))
+    return first, last - first + 1, hashes[at], mixed(span_hashes(prefixes, first, last + length)), digests(data, first, last + length)
+
+
+def digests(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Hashes of stretches, independent of the prefix hashes: strings count as equal only if both kinds agree."""
+    view = memoryview(data)
+    return np.fromiter((xxh64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), stops.tolist())), np.uint64, len(starts))
 
 
 class Suffixes:
@@ -133,50 +140,51 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            columns: dict[str, list] = {name: [] for name in ("row", "start", "windows", "anchor", "string")}
+            columns: dict[str, list] = {name: [] for name in ("row", "start", "windows", "anchor", "string", "digest")}
             for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist()):
-                first, number, anchor, string = window_strings(np.frombuffer(text.encode(), np.uint8), length)
-                for name, values in zip(columns, (np.full(len(first), row), first, number, anchor.view(np.int64), string.view(np.int64))):
+                first, number, *hashes = window_strings(np.frombuffer(text.encode(), np.uint8), length)
+                for name, values in zip(columns, (np.full(len(first), row), first, number, *(h.view(np.int64) for h in hashes))):
                     columns[name].append(values)
             yield {name: np.concatenate([np.zeros(0, np.int64), *values]) for name, values in columns.items()}
 
-    found = save_rows(map_batches(texts, strings, "row bigint, start int, windows int, anchor bigint, string bigint"))
-    repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("string").alias("a"), F.max("string").alias("b")).filter("n > 1")
-    shared = save_rows(found.join(repeated.select("anchor", (F.col("a") != F.col("b")).alias("is_mixed")), "anchor"))
-    kinds = shared.groupBy("anchor", "string", "is_mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows")).alias("one"))
-    whole = kinds.filter("n > 1").select("anchor", "string", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last"))
+    found = save_rows(map_batches(texts, strings, "row bigint, start int, windows int, anchor bigint, string bigint, digest bigint"))
+    differ = (F.min("string") != F.max("string")) | (F.min("digest") != F.max("digest"))
+    repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), differ.alias("is_mixed")).filter("n > 1")
+    shared = save_rows(found.join(repeated.select("anchor", "is_mixed"), "anchor"))
+    kinds = shared.groupBy("anchor", "string", "digest", "is_mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows")).alias("one"))
+    whole = kinds.filter("n > 1").select("anchor", "string", "digest", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last"))
     members = kinds.filter("is_mixed").groupBy("anchor").agg(F.count(F.lit(1)).alias("members"))
-    compared = kinds.join(members, "anchor").select("anchor", "string", "n", "members", "one.*")
+    compared = kinds.join(members, "anchor").select("anchor", "string", "digest", "n", "members", "one.*")
     ends = save_rows(compared_ends(save_rows(string_bytes(texts, compared, length)), length))
     parts = whole.unionByName(ends)
     last = F.coalesce("last", F.col("windows") - 1)
-    return shared.join(parts, ["anchor", "string"]).select("row", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + last + length).alias("stop"))
+    return shared.join(parts, ["anchor", "string", "digest"]).select("row", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + last + length).alias("stop"))
 
 
 def string_bytes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``anchor, string, n, members, bytes`` of strings named by row and place."""
+    """``anchor, string, digest, n, members, bytes`` of strings named by row and place."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             rows = []
             for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
                 data = text.encode()
-                rows += [(p["anchor"], p["string"], p["n"], p["members"], data[p["start"] : p["start"] + p["windows"] + length - 1]) for p in places]
-            yield dict(zip(("anchor", "string", "n", "members", "bytes"), zip(*rows) if rows else [[]] * 5))
+                rows += [(p["anchor"], p["string"], p["digest"], p["n"], p["members"], data[p["start"] : p["start"] + p["windows"] + length - 1]) for p in places]
+            yield dict(zip(("anchor", "string", "digest", "n", "members", "bytes"), zip(*rows) if rows else [[]] * 6))
 
-    places = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "string", "n", "members", "start", "windows")).alias("places"))
-    return map_batches(texts.join(places, "row").select("text", "places"), cut, "anchor bigint, string bigint, n bigint, members bigint, bytes binary")
+    places = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "string", "digest", "n", "members", "start", "windows")).alias("places"))
+    return map_batches(texts.join(places, "row").select("text", "places"), cut, "anchor bigint, string bigint, digest bigint, n bigint, members bigint, bytes binary")
 
 
 def compared_ends(strings: DataFrame, length: int) -> DataFrame:
-    """``anchor, string, first, last``: the outermost repeated windows of strings that occur once."""
+    """``anchor, string, digest, first, last``: the outermost repeated windows of strings that occur once."""
 
     def by_sorting(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         group: list[dict] = []
 
         def ends() -> dict:
-            found = [(s["anchor"], s["string"], *e) for s, e in zip(group, repeated_ends([s["bytes"] for s in group], length)) if e and s["n"] == 1]
-            return dict(zip(("anchor", "string", "first", "last"), zip(*found) if found else [[]] * 4))
+            found = [(s["anchor"], s["string"], s["digest"], *e) for s, e in zip(group, repeated_ends([s["bytes"] for s in group], length)) if e and s["n"] == 1]
+            return dict(zip(("anchor", "string", "digest", "first", "last"), zip(*found) if found else [[]] * 5))
 
         for batch in batches:
             for row in batch.to_pylist():
@@ -193,13 +201,14 @@ def compared_ends(strings: DataFrame, length: int) -> DataFrame:
                 data = np.frombuffer(row["bytes"], np.uint8)
                 at = np.arange(len(data) - length + 1)
                 hashes = span_hashes(prefix_hashes(data), at, at + length).view(np.int64)
-                yield {"anchor": np.full(len(at), row["anchor"]), "string": np.full(len(at), row["string"]), "n": np.full(len(at), row["n"]), "at": at, "hash": hashes}
+                same = {name: np.full(len(at), row[name]) for name in ("anchor", "string", "digest", "n")}
+                yield same | {"at": at, "hash": hashes, "second": digests(data, at, at + length).view(np.int64)}
 
-    schema = "anchor bigint, string bigint, first int, last int"
+    schema = "anchor bigint, string bigint, digest bigint, first int, last int"
     few = strings.filter(F.col("members") <= SORTED_TOGETHER).repartition("anchor").sortWithinPartitions("anchor")
-    many = map_batches(strings.filter(F.col("members") > SORTED_TOGETHER), windows, "anchor bigint, string bigint, n bigint, at int, hash bigint")
-    twice = many.groupBy("hash").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    spread = many.filter("n = 1").join(twice, "hash").groupBy("anchor", "string").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    many = map_batches(strings.filter(F.col("members") > SORTED_TOGETHER), windows, "anchor bigint, string bigint, digest bigint, n bigint, at int, hash bigint, second bigint")
+    twice = many.groupBy("hash", "second").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
+    spread = many.filter("n = 1").join(twice, ["hash", "second"]).groupBy("anchor", "string", "digest").agg(F.min("at").alias("first"), F.max("at").alias("last"))
     return map_batches(few, by_sorting, schema).unionByName(spread)
 
 

@@ -95,6 +95,21 @@ def test_repeated_text_equals_all_windows(documents, monkeypatch, together):
     assert cut[0] is None and cut[7] == cut[8] == cut[5] == "" and cut[3] == "one two"
 
 
+def test_strings_with_colliding_hashes_stay_apart(spark, monkeypatch):
+    """Made-up texts around one passage, with the first hash of all strings equal."""
+    rng, plain = random.Random(3), repeated_text.window_strings
+    passage = prose(rng, 40)
+    rows = [(i, f"{prose(rng, 40)}{a}{passage}{b}{prose(rng, 40)}") for i, (a, b) in enumerate(["12", "34"])]
+
+    def colliding(data, length):
+        first, number, anchor, string, *rest = plain(data, length)
+        return first, number, anchor, string * 0, *rest
+
+    monkeypatch.setattr(repeated_text, "window_strings", colliding)
+    report = repeated_text.repeated_text_report(spark.createDataFrame(rows, "doc_id long, text string"), 100)
+    assert [r.n_removed for r in report.collect()] == [len(passage)] * 2
+
+
 def test_best_products_equal_all_products(spark):
     rng = random.Random(2)
     rows = [(i, [rng.randint(-3, 3) / 2 for _ in range(4)]) for i in range(120)] + [(200, None), (201, [None] * 4), (202, [float("nan")] * 4), (None, [1.0] * 4), (50, [1.0] * 4)]

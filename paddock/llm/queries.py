@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import fingerprints, near_duplicates, packing, personal_data, repeated_text, token_files, tokens, toxicity, vector_search
+from paddock.llm import cutting_stock, filter_audit, fingerprints, near_duplicates, packing, personal_data, repeated_text, token_files, tokens, toxicity, vector_search
 from paddock.session import checkpoint_dir, new_run_id
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -71,3 +71,13 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token numbers of every document, and which exceed a context of 1024."""
     return tokens.count_tokens(table(spark, folder, "documents"), BYTE_VOCABULARY)
+
+
+def unpadded_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of all documents in full sequences of 2048 tokens."""
+    return cutting_stock.pack_without_padding(table(spark, folder, "documents"), WORD_VOCABULARY)
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What every order of five text filters would remove from each source."""
+    return filter_audit.filter_interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -495,3 +495,36 @@ SELECT a.circuit_id, a.driver_id AS driver_a, b.driver_id AS driver_b, count(*)
 FROM e a JOIN e b ON a.circuit_id = b.circuit_id AND a.constructor_id = b.constructor_id AND a.race_id = b.race_id
 WHERE a.driver_id < b.driver_id GROUP BY a.circuit_id, a.driver_id, b.driver_id
 """
+
+
+def restated_standings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Drivers whose season points or rank changed because results were corrected after their first delivery.
+
+    Every result's first and current state come from one grouping, so the feed is read once.
+    """
+    t = Tables(spark, sf_dir)
+    state = F.struct("loaded_at", "race_id", "driver_id", "points")
+    both = t.feed_results.groupBy("result_id").agg(F.min(state).alias("first"), F.max(state).alias("current"))
+    states = both.select(F.explode(F.array(*[F.struct(F.lit(s).alias("state"), F.col(f"{s}.race_id"), F.col(f"{s}.driver_id"), F.col(f"{s}.points"))
+                                             for s in ("first", "current")])).alias("r")).select("r.*")
+    totals = states.join(t.feed_races.select("race_id", "year"), "race_id").groupBy("year", "driver_id").agg(*[
+        F.round(F.sum(F.when(F.col("state") == s, F.col("points"))), 2).alias(f"{s}_points") for s in ("first", "current")
+    ])
+    rank = lambda points: F.when(F.col(points).isNotNull(), F.rank().over(Window.partitionBy("year").orderBy(F.col(points).desc_nulls_last())))
+    ranked = totals.withColumns({f"{s}_rank": rank(f"{s}_points") for s in ("first", "current")})
+    changed = ~F.struct("first_points", "first_rank").eqNullSafe(F.struct(F.col("current_points").alias("first_points"), F.col("current_rank").alias("first_rank")))
+    return ranked.filter(changed).select("year", "driver_id", "first_points", "current_points", "first_rank", "current_rank")
+
+
+RESTATED_STANDINGS_SQL = """
+WITH f AS (SELECT * FROM feed_results QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at) = 1),
+c AS (SELECT * FROM feed_results QUALIFY row_number() OVER (PARTITION BY result_id ORDER BY loaded_at DESC) = 1),
+fp AS (SELECT year, driver_id, round(sum(points), 2) AS p FROM f JOIN feed_races USING (race_id) GROUP BY 1, 2),
+cp AS (SELECT year, driver_id, round(sum(points), 2) AS p FROM c JOIN feed_races USING (race_id) GROUP BY 1, 2),
+fr AS (SELECT *, rank() OVER (PARTITION BY year ORDER BY p DESC)::INT AS r FROM fp),
+cr AS (SELECT *, rank() OVER (PARTITION BY year ORDER BY p DESC)::INT AS r FROM cp)
+SELECT coalesce(fr.year, cr.year) AS year, coalesce(fr.driver_id, cr.driver_id) AS driver_id, fr.p AS first_points, cr.p AS current_points,
+       fr.r AS first_rank, cr.r AS current_rank
+FROM fr FULL JOIN cr ON fr.year = cr.year AND fr.driver_id = cr.driver_id
+WHERE fr.p IS DISTINCT FROM cr.p OR fr.r IS DISTINCT FROM cr.r
+"""

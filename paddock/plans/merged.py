@@ -96,17 +96,15 @@ def identify(rows: DataFrame, id_col: str, keys: list[str], matches: DataFrame,
     return out.drop("_id", "_new", *renamed.values()), new
 
 
-def merged_results_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All merged results with driver, team and race ids in the feed's key space.
+def identified_results(t: Tables, taken_drivers: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """All merged results with driver, team and race ids in the feed's key space, and the tables that these refer to.
 
     Rows that came from or met a feed result take its ids. The others are looked up by name, and only a name that fits exactly one
-    feed row counts; a race without a day may be on any. What the feed lacks gets new ids. Writes the results and the drivers,
-    teams and races that they refer to, and fails if a reference is missing.
+    feed row counts; a race without a day may be on any. What the feed lacks gets new ids, for drivers after ``taken_drivers``.
     """
-    t, store = Tables(spark, sf_dir), TableStore(spark)
     merged = merging.merge_results_frame(t, merging.saved_lookups(t)).select(
         "entry_id", "result_id", F.col("feed_driver_id").alias("driver_id"), "constructor_id", F.col("feed_race_id").alias("race_id"),
-        "season_year", "start_position", "finish_position", "driver_key", "team_key", "track_key", "race_day",
+        "season_year", "car_number", "quali_position", "start_position", "finish_position", "driver_key", "team_key", "track_key", "race_day",
     )
     drivers = t.feed_drivers.select("driver_id", name_key(full_name("forename", "surname")).alias("driver_key"))
     teams = t.feed_constructors.select("constructor_id", name_key("name").alias("team_key"))
@@ -116,18 +114,26 @@ def merged_results_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     any_day = only_match(races, season_track, "race_id").withColumn("race_day", F.lit(None).cast("date"))
 
     rows = save_rows(merged)
-    rows, new_drivers = identify(rows, "driver_id", ["driver_key"], only_match(drivers, {"driver_key": F.col("driver_key")}, "driver_id"), t.feed_drivers)
+    rows, new_drivers = identify(rows, "driver_id", ["driver_key"], only_match(drivers, {"driver_key": F.col("driver_key")}, "driver_id"), taken_drivers)
     rows, new_teams = identify(rows, "constructor_id", ["team_key"], only_match(teams, {"team_key": F.col("team_key")}, "constructor_id"), t.feed_constructors)
     rows, new_races = identify(rows, "race_id", ["season_year", "track_key", "race_day"], on_day.unionByName(any_day), t.feed_races)
-    rows = save_rows(rows)
-    twice = save_rows(rows.groupBy("driver_id", "race_id").count().filter("count > 1").select("driver_id", "race_id", F.lit(True).alias("_twice")))
-    results = rows.join(twice, ["driver_id", "race_id"], "left").withColumn("repeated", F.coalesce("_twice", F.lit(False)))
-
     all_races = t.feed_races.join(races.select("race_id", "track_key"), "race_id", "left").select(
         "race_id", F.col("year").alias("season_year"), "track_key", F.col("date").alias("race_day")
     )
-    written = store.stage({
-        "merged_drivers": drivers.unionByName(new_drivers), "merged_teams": teams.unionByName(new_teams), "merged_races": all_races.unionByName(new_races),
+    referred = {"drivers": drivers.unionByName(new_drivers), "teams": teams.unionByName(new_teams), "races": all_races.unionByName(new_races)}
+    return save_rows(rows.drop("driver_key", "team_key", "track_key", "race_day")), referred
+
+
+def merged_results_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hand-typed and feed results in one key space, so that any report can run on both.
+
+    Writes the results and the drivers, teams and races that they refer to, and fails if a reference is missing.
+    """
+    t, store = Tables(spark, sf_dir), TableStore(spark)
+    rows, referred = identified_results(t, t.feed_drivers)
+    twice = save_rows(rows.groupBy("driver_id", "race_id").count().filter("count > 1").select("driver_id", "race_id", F.lit(True).alias("_twice")))
+    results = rows.join(twice, ["driver_id", "race_id"], "left").withColumn("repeated", F.coalesce("_twice", F.lit(False)))
+    written = store.stage({f"merged_{name}": table for name, table in referred.items()} | {
         "merged_results": results.select(
             "entry_id", "result_id", "driver_id", "constructor_id", "race_id", "season_year", "start_position", "finish_position",
             "new_driver", "new_team", "new_race", "repeated",

@@ -167,14 +167,13 @@ QUALIFY row_number() OVER (PARTITION BY lower(trim(driver_full_name)), season_ye
 """
 
 
-def apply_manual_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hand-typed fixes applied to distinct entries, guarded by driver name key and the old value.
+def corrected_entries(t: Tables) -> DataFrame:
+    """``entry_id, car_number, team_name, corrected`` of distinct entries after the hand-typed fixes.
 
     All corrections are matched against the original values in one join, so
     no fix applies to another fix's result.  Per field the latest correction
     wins, ties to the larger new value (numerically for car numbers).
     """
-    t = Tables(spark, sf_dir)
     e = t.manual_results.dropDuplicates(["entry_id"]).select(
         "entry_id", name_key("driver_full_name").alias("_dk"), "car_number", "team_name"
     )
@@ -191,11 +190,15 @@ def apply_manual_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     j = e.join(wins, "entry_id", "left")
     new_car = F.coalesce(F.col("_car.v"), F.col("car_number"))
     new_team = F.when(F.col("_team").isNotNull(), F.col("_team.v")).otherwise(F.col("team_name"))
-    out = j.select(
+    return j.select(
         "entry_id", new_car.alias("car_number"), new_team.alias("team_name"),
         (~new_car.eqNullSafe(F.col("car_number")) | ~new_team.eqNullSafe(F.col("team_name"))).alias("corrected"),
     )
-    return TableStore(spark).write_table("corrected_results", out)
+
+
+def apply_manual_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hand-typed fixes applied to distinct entries, guarded by driver name key and the old value."""
+    return TableStore(spark).write_table("corrected_results", corrected_entries(Tables(spark, sf_dir)))
 
 
 APPLY_MANUAL_CORRECTIONS_SQL = f"""

@@ -114,11 +114,15 @@ class TableStore:
             raise FileNotFoundError(f"no committed table {name!r} under {self.root}")
         return self._read_run(name, found[0], found[1], schema)
 
+    def commits(self) -> DataFrame:
+        """The commit log: table, run, format and time of every commit. Fails if nothing has been committed yet."""
+        return self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+
     def read_appended(self, name: str) -> DataFrame | None:
         """The rows of every committed run of a table whose runs add to each other; None before the first."""
         if self.latest_run(name) is None:
             return None
-        log = self.spark.read.schema(_COMMIT_SCHEMA).parquet(f"{self.root}/_commits").filter(F.col("table_name") == name)
+        log = self.commits().filter(F.col("table_name") == name)
         return self.spark.read.parquet(*[self._path(name, row["run_id"]) for row in log.select("run_id").collect()])
 
     def table_path(self, name: str) -> str:

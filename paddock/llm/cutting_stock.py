@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.batches import identified_texts, map_batches, tokenizer_file
-from paddock.llm.tokens import library_reader
+from paddock.llm.tokens import folded_reader
 from paddock.session import save_rows
 
 #: How often new patterns are priced, and steps towards the program's solution in between. Fewer only leave more documents to be cut.
@@ -146,7 +146,7 @@ def measured_documents(documents: DataFrame, vocabulary_file: str, capacity: int
     names = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "row", "place", "ids")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        reader, task, places, n = library_reader(shared.value), TaskContext.get().partitionId(), [0] * (capacity + 1), 0
+        reader, task, places, n = folded_reader(shared.value), TaskContext.get().partitionId(), [0] * (capacity + 1), 0
         end, size = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows = []
@@ -216,5 +216,7 @@ def pack_without_padding(documents: DataFrame, vocabulary_file: str, capacity: i
     placed = save_rows(map_batches(ranked, place, f"{PLACED}, task int, row bigint, position bigint"))
     names = [c.split()[0] for c in PLACED.split(", ")]
     whole = placed.filter("position IS NULL").select(*names)
-    severed = placed.filter("position IS NOT NULL").select(*names[:5], "task", "row", "position").join(measured.select("task", "row", "ids"), ["task", "row"])
+    # stored on their own, so that Spark knows their size before it plans the join: there are few unless lengths hardly ever fit
+    severed = save_rows(placed.filter("position IS NOT NULL").select(*names[:5], "task", "row", "position"))
+    severed = severed.join(measured.select("task", "row", "ids"), ["task", "row"])
     return whole.unionByName(map_batches(severed, cut, PLACED))

@@ -179,6 +179,45 @@ def library_reader(content: str) -> PieceReader:
     return PieceReader(encode, {t.content: id_bytes([i]) for i, t in tokenizer.get_added_tokens_decoder().items()}, max(tokenizer.get_vocab().values()))
 
 
+#: How vocabularies of lower-case words split a text without its white space.
+FOLDED_PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+
+@functools.lru_cache(1)
+def folded_reader(content: str) -> PieceReader:
+    """Like ``library_reader``, for vocabularies of lower-case words only: texts of many different words take half its time.
+
+    Every piece is split here, and its pre-tokens are encoded by the library's model. Only pieces with letters whose lower-case or
+    composed form may differ between Unicode versions go through the whole tokenizer.
+    """
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    tokenize = tokenizer.model.tokenize
+    as_symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
+    as_bytes = [i.to_bytes(4, "little") for i in range(max(tokenizer.get_vocab().values()) + 1)]
+
+    def encode_pre_token(token: str) -> bytes:
+        symbols = token if token.isalpha() and token.isascii() else token.encode().decode("latin-1").translate(as_symbols)
+        return b"".join([as_bytes[t.id] for t in tokenize(symbols)])
+
+    others = Remembered(encode_pre_token, most=PIECES_KEPT // 6)
+
+    def encode(text: str) -> bytes:
+        word = text.strip(" ").lower()
+        if word.isascii() or word and max(word) < FIRST_UNSTABLE and text.isprintable():
+            if word.isalpha():
+                return encode_pre_token(word)
+            if word[-1:] in END_MARKS and word[:-1].isalpha():
+                return encode_pre_token(word[:-1]) + others[word[-1]]
+            return b"".join(map(others.__getitem__, FOLDED_PRE_TOKEN.findall(word)))
+        return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    reader = PieceReader(encode, {t.content: id_bytes([i]) for i, t in tokenizer.get_added_tokens_decoder().items()}, len(as_bytes) - 1)
+    reader.spaced = Remembered(encode, most=PIECES_KEPT)  # white space is dropped, so no piece needs its space
+    return reader
+
+
 @functools.lru_cache(1)
 def piece_counter(content: str) -> PieceReader:
     """Token numbers of pieces; the ids themselves are never kept."""

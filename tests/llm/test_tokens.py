@@ -1,6 +1,7 @@
 """Tokens, token shards, counts and packing against the tokenizers library."""
 
 import os
+import random
 import zlib
 from hashlib import sha256
 
@@ -46,6 +47,13 @@ def test_round_trip_digests_and_counts(documents):
         assert (counts[i].n_bytes, counts[i].n_tokens, counts[i].over_limit) == (len((text or "").encode()), len(ids), len(ids) > 10)
 
 
+def test_folded_reader_equals_the_library():
+    reader, tokenizer = tokens.folded_reader(open(os.path.join(os.environ["TOKENIZER_DIR"], WORDS)).read()), library(WORDS)
+    pick, parts = random.Random(0), [*"abXY'st re  \t\n\x0b\x85\xa0.,;!-$%09éÉßÅ²ªº×İıΣÖ中\u0301", "'re", "'LL", "<|endoftext|>"]
+    for text in [*filter(None, TEXTS), *("".join(pick.choices(parts, k=pick.choice([1, 3, 9, 30]))) for _ in range(3000))]:
+        assert np.frombuffer(b"".join(reader.values(text)), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_boundaries_round_trip():
     random = np.random.default_rng(1)
     for n, most in ((0, 1), (1, 0), (700, 5), (700, 10**7)):

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from paddock.session import save_rows, ship_library
 
+#: Bytes of rows that a Python function gets at once.
+BATCH_BYTES = 6 << 20
 #: Columns in, columns out: lists by column name.
 ColumnsFunction = Callable[[dict[str, list]], dict[str, list]]
 
@@ -21,13 +23,21 @@ def as_array(values, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of about ``most`` bytes. Spark cuts batches by rows, so those of long texts can be large."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: str | StructType) -> DataFrame:
-    """``function`` gets the Arrow batches of one partition and yields columns (lists or arrays by name)."""
+    """``function`` gets the rows of one partition in small Arrow batches and yields columns (lists or arrays by name)."""
     ship_library(df.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
+        for columns in function(small_batches(batches)):
             yield pa.RecordBatch.from_arrays([as_array(columns[f.name], f.type) for f in fields], schema=fields)
 
     return df.mapInArrow(run, schema)

@@ -259,17 +259,17 @@ def without_repeated_text(documents: DataFrame, length: int = 400, text_column:
     consists of repeats becomes empty.
     """
     columns, numbered = documents.columns, numbered_rows(documents)
-    rows = numbered.join(spans_by_row(numbered, length, text_column), "row", "left").select("document.*", F.col("spans").alias("_spans"))
+    rows = numbered.join(spans_by_row(numbered, length, text_column), "row", "left").select("document", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            texts = []
-            for text, spans in zip(batch.column(text_column).to_pylist(), batch.column("_spans").to_pylist()):
+            texts, document = [], batch.column("document")
+            for text, spans in zip(document.field(text_column).to_pylist(), batch.column("spans").to_pylist()):
                 if spans:
                     data = text.encode()
                     text = kept_bytes(text, [whole_characters(data, *span) for span in merged_spans(spans)]).decode()
                 texts.append(text)
-            yield {name: batch.column(name) for name in columns} | {text_column: texts}
+            yield {name: document.field(name) for name in columns} | {text_column: texts}
 
     return map_batches(rows, cut, documents.schema)
 

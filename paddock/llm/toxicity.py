@@ -93,6 +93,11 @@ class ToxicityModel:
     slope: float
     shift: float
 
+    @property
+    def trained(self) -> bool:
+        """False if there was no toxic or no clean document to learn from."""
+        return self.slope != 0
+
     def word_scores(self, words: list[str]) -> np.ndarray:
         out = [np.zeros(0)]
         for i in range(0, len(words), 1000):
@@ -171,10 +176,20 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most: int = 2500) -> T
 class DocumentScorer:
     """Scores texts by their most toxic word; remembers the scores of words seen before."""
 
-    def __init__(self, model: ToxicityModel, most: int = 700_000):
+    def __init__(self, model: ToxicityModel, most: int = 400_000):
         self.model, self.most, self.known = model, most, {}
 
-    def scores(self, texts: list[str]) -> list[float]:
+    def scores(self, texts: list[str], characters: int = 2_000_000) -> list[float]:
+        """One score per text. Words are made for about ``characters`` of text at a time."""
+        out, start, size = [], 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= characters or end == len(texts):
+                out += self.slice_scores(texts[start:end])
+                start, size = end, 0
+        return out
+
+    def slice_scores(self, texts: list[str]) -> list[float]:
         words = [text.lower().split() for text in texts]
         new = list(set().union(*words) - self.known.keys())
         if len(self.known) + len(new) > self.most:
@@ -203,6 +218,22 @@ def add_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str =
     return map_batches(documents.select(*others), score, schema)
 
 
+def without_toxic(documents: DataFrame, model: ToxicityModel, toxic_from: float, text_column: str = "text") -> DataFrame:
+    """The documents that score below ``toxic_from``, in all their columns. An untrained model rejects none."""
+    if not model.trained:
+        return documents
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        scorer = DocumentScorer(shared.value)
+        for batch in batches:
+            scores = scorer.scores([t or "" for t in batch.column(text_column).to_pylist()])
+            kept = batch.filter(pa.array([s < toxic_from for s in scores], pa.bool_()))
+            yield {name: kept.column(name) for name in kept.schema.names}
+
+    return map_batches(documents, keep, documents.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """Every fourth document by a checksum of its id: labels of these are never trained on."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2

@@ -18,9 +18,9 @@ VOCABULARY = "word_bpe_49k.json"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, trained on the labelled ones, takes for toxic go."""
+    """Documents that the classifier, trained on the labelled ones, takes for toxic go. Without labels all stay."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.add_toxicity(docs, model, score_column="_toxicity").filter(f"_toxicity < {TOXIC_FROM}").drop("_toxicity")
+    return toxicity.without_toxic(docs, model, TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

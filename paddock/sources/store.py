@@ -29,6 +29,8 @@ _COMMIT_SCHEMA = T.StructType([
 
 # extracts keep text exactly: no trimming of blanks on write or read, and quotes doubled as most tools expect
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# NULL is written as nothing and empty text as "". The reader takes nothing for its own mark of NULL, which no text holds
+_READ_CSV = {**_CSV, "nullValue": "\u0001", "multiLine": True}
 
 
 def _nullable(schema: T.StructType) -> T.StructType:
@@ -85,7 +87,7 @@ class TableStore:
     def _read_run(self, name: str, run_id: str, fmt: str, schema: T.StructType | None = None) -> DataFrame:
         path = self._path(name, run_id)
         if fmt == "csv":
-            reader = self.spark.read.options(**_CSV)
+            reader = self.spark.read.options(**_READ_CSV)
             if schema is not None:
                 reader = reader.schema(schema)
             return reader.csv(path)

@@ -5,6 +5,7 @@ import pytest
 from paddock.operators.mutate import key_collisions
 from paddock.sources.tables import read_table
 from paddock.streaming.results import results_stream_upsert
+from paddock.sources.store import TableStore
 
 
 def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
@@ -25,3 +26,9 @@ def test_a_renamed_column_is_refused(spark, small_dir, tmp_path):
     drivers.withColumnRenamed("surname", "family_name").write.parquet(str(tmp_path / "feed_drivers.parquet"))
     with pytest.raises(ValueError, match="surname"):
         read_table(spark, str(tmp_path), "feed_drivers")
+
+
+def test_extracts_keep_null_empty_text_and_line_breaks(spark, tmp_path):
+    rows = [("", 1), (None, None), ("two\nlines", 2), ('a "quoted", text', 3), ("\\N", 4), (" ", 5)]
+    got = TableStore(spark, str(tmp_path)).write_table("extract", spark.createDataFrame(rows, "name string, n int"), fmt="csv")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(rows, key=str)

@@ -19,6 +19,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,7 +76,10 @@ class VersionLog:
     def _log(self) -> DataFrame:
         try:
             return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
-        except Exception:  # no batch has been written yet
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # no batch has been written yet
             return self.spark.createDataFrame([], self.schema)
 
     def current(self, snapshot: DataFrame | None = None, through: int | None = None) -> DataFrame:
@@ -164,7 +168,10 @@ class LateRowAudit:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_AUDIT_SCHEMA).parquet(self.path)
-        except Exception:  # nothing written yet
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # nothing written yet
             return None
 
     def _state_before(self, batch_id: int):

@@ -8,6 +8,8 @@ ignores trailing blanks, extended to leading blanks typed by hand.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,10 @@ def is_team_placeholder(col: str | Column) -> Column:
     """Placeholders typed for "no team": NULL, empty text, or the text 'Null' in any case."""
     c = _c(col)
     return c.isNull() | (F.trim(c) == "") | (name_key(c) == "null")
+
+
+def replace_text(col: str | Column, old: str, new: str) -> Column:
+    """``new`` wherever ``old`` stands in the text, case ignored. Both are plain text, not patterns; an empty ``old`` stands nowhere."""
+    if not old:
+        return _c(col)
+    return F.regexp_replace(_c(col), F.lit("(?iu)" + re.escape(old)), F.lit(new.replace("\\", "\\\\").replace("$", "\\$")))

@@ -132,9 +132,12 @@ def document_spans(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], f"<u{row['width']}").astype("<u4")
-                ends = EliasFano(row["ends"]).values()
-                starts = np.concatenate([[0], ends[:-1]])
-                crc = [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)]
-                yield {"doc_id": row["doc_ids"], "start": starts + row["first"], "n_tokens": ends - starts, "ids_crc32": crc}
+                boundaries, start, columns = EliasFano(row["ends"]), 0, {"start": [], "n_tokens": [], "ids_crc32": []}
+                for i in range(boundaries.n):
+                    end = boundaries.select(i)
+                    for name, value in zip(columns, (row["first"] + start, end - start, zlib.crc32(ids[start:end]))):
+                        columns[name].append(value)
+                    start = end
+                yield {"doc_id": row["doc_ids"], **columns}
 
     return map_batches(read_token_shards(spark, path), spans, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint")

@@ -10,15 +10,21 @@ import functools
 import hashlib
 import json
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
+import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from paddock.llm.batches import identified_texts, map_columns, tokenizer_file
+from paddock.llm.batches import identified_texts, map_batches, map_columns, tokenizer_file
+from paddock.session import save_rows
 
 #: How byte-level vocabularies split a text into pre-tokens.
 PRE_TOKEN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -30,6 +36,8 @@ END_MARKS = frozenset(".,;:!?")
 FIRST_UNSTABLE = "\u0250"
 #: Distinct pre-tokens that a worker remembers, about 200 bytes each.
 PIECES_KEPT = 1_200_000
+#: (document, pre-token) entries that a worker gathers in one block, of 8 bytes each.
+BLOCK_ENTRIES = 1 << 20
 #: Positions within a piece fit below this shift in a queue entry; the merge rank stands above.
 POSITION_BITS = 40
 
@@ -218,14 +226,6 @@ def folded_reader(content: str) -> PieceReader:
     return reader
 
 
-@functools.lru_cache(1)
-def piece_counter(content: str) -> PieceReader:
-    """Token numbers of pieces; the ids themselves are never kept."""
-    vocabulary = MergeVocabulary(content)
-    pieces = Remembered(lambda piece: len(vocabulary.encode_piece(piece)), most=PIECES_KEPT)
-    return PieceReader(lambda text: sum(map(pieces.__getitem__, pre_tokens(text))), dict.fromkeys(vocabulary.special, 1))
-
-
 def encode_texts(documents: DataFrame, vocabulary_file: str, folder: str | None = None) -> DataFrame:
     """``doc_id, ids array<int>``: the ids of every whole text, by ranked merges."""
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer_file(documents.sparkSession, vocabulary_file, folder))
@@ -273,16 +273,75 @@ def decimals(size: int) -> list[str]:
     return [str(i) for i in range(size)]
 
 
+def pre_token_blocks(documents: DataFrame, special: list[str]) -> DataFrame:
+    """Pre-token frequencies of documents, in blocks of about ``BLOCK_ENTRIES`` (document, pre-token) entries.
+
+    A block lists its distinct ``pieces`` once. Each document has the entries before its place in ``ends``: ``places`` in that list, and ``times``.
+    """
+    special_text = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
+
+    def frequencies(text: str) -> Counter:
+        if not special_text or not special_text.search(text):
+            return Counter(PRE_TOKEN.findall(text))
+        parts = special_text.split(text)
+        return sum((Counter(PRE_TOKEN.findall(part)) for part in parts[::2]), Counter(parts[1::2]))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        number, task = 0, TaskContext.get().partitionId()
+
+        def new_block() -> tuple:
+            place_of: defaultdict[str, int] = defaultdict()
+            place_of.default_factory = place_of.__len__
+            return place_of, array("I"), array("I"), {"doc_ids": [], "n_bytes": [], "ends": []}
+
+        def row() -> dict:
+            return {"block": [task << 32 | number], "pieces": [list(place_of)], "places": [places.tobytes()], "times": [times.tobytes()], **{k: [v] for k, v in of_documents.items()}}
+
+        place_of, places, times, of_documents = new_block()
+        for batch in batches:
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                found = frequencies(text)
+                places.extend(map(place_of.__getitem__, found))
+                times.extend(found.values())
+                for name, value in zip(of_documents, (doc_id, len(text.encode()), len(places))):
+                    of_documents[name].append(value)
+                if len(places) >= BLOCK_ENTRIES:
+                    yield row()
+                    number, (place_of, places, times, of_documents) = number + 1, new_block()
+        if of_documents["doc_ids"]:
+            yield row()
+
+    schema = "block bigint, pieces array<string>, places binary, times binary, doc_ids array<bigint>, n_bytes array<bigint>, ends array<int>"
+    return map_batches(identified_texts(documents), blocks, schema)
+
+
 def count_tokens(documents: DataFrame, vocabulary_file: str, limit: int = 1024, folder: str | None = None) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit``: token numbers without token ids.
 
-    Each distinct piece is counted once per worker; a document's number is the sum over its pieces.
+    Each distinct pre-token of the corpus is encoded once. Its number of tokens is joined to the blocks of documents that hold it, where a
+    document's number is the sum over its pre-tokens' frequencies. A block asks once for each pre-token, however many documents have it.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(tokenizer_file(documents.sparkSession, vocabulary_file, folder))
+    content = tokenizer_file(documents.sparkSession, vocabulary_file, folder)
+    shared, special = documents.sparkSession.sparkContext.broadcast(content), [t["content"] for t in json.loads(content)["added_tokens"]]
 
     def count(columns: dict[str, list]) -> dict[str, list]:
-        reader = piece_counter(shared.value)
-        n = [sum(reader.values(text)) for text in columns["text"]]
-        return {"doc_id": columns["doc_id"], "n_bytes": [len(t.encode()) for t in columns["text"]], "n_tokens": n, "over_limit": [x > limit for x in n]}
-
-    return map_columns(identified_texts(documents), count, "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean")
+        vocabulary, _ = merge_reader(shared.value)
+        return columns | {"n": [1 if piece in vocabulary.special else len(vocabulary.encode_piece(piece)) for piece in columns["piece"]]}
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                tokens_of = np.zeros(len(row["known"] or []), np.int64)
+                for known in row["known"] or []:
+                    tokens_of[known["place"]] = known["n"]
+                entries = tokens_of[np.frombuffer(row["places"], "u4")] * np.frombuffer(row["times"], "u4")
+                before = np.concatenate([[0], np.cumsum(entries)])[[0, *row["ends"]]]
+                n_tokens = np.diff(before)
+                yield {"doc_id": row["doc_ids"], "n_bytes": row["n_bytes"], "n_tokens": n_tokens, "over_limit": n_tokens > limit}
+
+    blocks = save_rows(pre_token_blocks(documents, special))
+    asked = blocks.select("block", F.posexplode("pieces").alias("place", "piece"))
+    counted = map_columns(asked.select("piece").distinct(), count, "piece string, n int")
+    known = asked.join(counted, "piece").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("known"))
+    rows = blocks.drop("pieces").join(known, "block", "left")  # a block of empty texts asks for nothing
+    return map_batches(rows, sums, "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean")

@@ -99,3 +99,13 @@ def test_plan_stays_near_the_bound():
 def test_empty_table(documents):
     nothing = documents.limit(0)
     assert tokens.token_round_trip(nothing, BYTES).count() == packing.packed_documents(nothing, WORDS).count() == 0
+
+
+def test_counts_without_pre_tokens_and_over_several_blocks(spark, monkeypatch):
+    rows = lambda *texts: spark.createDataFrame([(1, t) for t in texts], "doc_id bigint, text string")
+    assert tokens.count_tokens(rows(), BYTES).count() == 0
+    assert [(r.n_bytes, r.n_tokens) for r in tokens.count_tokens(rows("", None), BYTES).collect()] == [(0, 0), (0, 0)]
+    monkeypatch.setattr(tokens, "BLOCK_ENTRIES", 3)
+    texts = ["to be or not to be", "to be", "", "or else <|endoftext|>", "be" * 5000]
+    got = tokens.count_tokens(rows(*texts).coalesce(1), BYTES)
+    assert sorted(r.n_tokens for r in got.collect()) == sorted(len(ids_of(t)) for t in texts)

@@ -273,10 +273,21 @@ def decimals(size: int) -> list[str]:
     return [str(i) for i in range(size)]
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Small 32-bit numbers, compressed byte by byte: all lowest bytes come first."""
+    return pa.compress(numbers.astype("<i4").view("u1").reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(content: bytes, n: int) -> np.ndarray:
+    in_order = np.frombuffer(pa.decompress(content, decompressed_size=4 * n, codec="zstd", asbytes=True), "u1").reshape(4, n).T
+    return np.ascontiguousarray(in_order).view("<i4").ravel()
+
+
 def pre_token_blocks(documents: DataFrame, special: list[str]) -> DataFrame:
     """Pre-token frequencies of documents, in blocks of about ``BLOCK_ENTRIES`` (document, pre-token) entries.
 
-    A block lists its distinct ``pieces`` once. Each document has the entries before its place in ``ends``: ``places`` in that list, and ``times``.
+    A block lists its distinct ``pieces`` once. Each document has the entries before its place in ``ends``: ``places`` in that list, ascending and
+    stored as differences, and ``times``.
     """
     special_text = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
@@ -295,7 +306,10 @@ def pre_token_blocks(documents: DataFrame, special: list[str]) -> DataFrame:
             return place_of, array("I"), array("I"), {"doc_ids": [], "n_bytes": [], "ends": []}
 
         def row() -> dict:
-            return {"block": [task << 32 | number], "pieces": [list(place_of)], "places": [places.tobytes()], "times": [times.tobytes()], **{k: [v] for k, v in of_documents.items()}}
+            at, ends = np.frombuffer(places, "u4").astype("i8"), of_documents["ends"]
+            order = np.argsort(np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)) << 32 | at)
+            entries = {"places": [packed(np.diff(at[order], prepend=0))], "times": [packed(np.frombuffer(times, "u4")[order])]}
+            return {"block": [task << 32 | number], "pieces": [list(place_of)], **entries, **{k: [v] for k, v in of_documents.items()}}
 
         place_of, places, times, of_documents = new_block()
         for batch in batches:
@@ -318,30 +332,36 @@ def pre_token_blocks(documents: DataFrame, special: list[str]) -> DataFrame:
 def count_tokens(documents: DataFrame, vocabulary_file: str, limit: int = 1024, folder: str | None = None) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit``: token numbers without token ids.
 
-    Each distinct pre-token of the corpus is encoded once. Its number of tokens is joined to the blocks of documents that hold it, where a
-    document's number is the sum over its pre-tokens' frequencies. A block asks once for each pre-token, however many documents have it.
+    All blocks of documents ask for the tokens of their pre-tokens, once for each, however many documents have it. The questions are sorted by pre-token, so
+    each distinct one is encoded once (again only where a batch of rows ends). The answers are joined to the blocks, where a document's number
+    is the sum over its pre-tokens' frequencies.
     """
     content = tokenizer_file(documents.sparkSession, vocabulary_file, folder)
     shared, special = documents.sparkSession.sparkContext.broadcast(content), [t["content"] for t in json.loads(content)["added_tokens"]]
 
-    def count(columns: dict[str, list]) -> dict[str, list]:
+    def answers(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         vocabulary, _ = merge_reader(shared.value)
-        return columns | {"n": [1 if piece in vocabulary.special else len(vocabulary.encode_piece(piece)) for piece in columns["piece"]]}
+        for batch in batches:
+            pieces = batch.column("piece").dictionary_encode()
+            n = np.array([1 if p in vocabulary.special else len(vocabulary.encode_piece(p)) for p in pieces.dictionary.to_pylist()], "<i4")
+            block, place = (batch.column(c).to_numpy() for c in ("block", "place"))
+            order = np.argsort(block, kind="stable")
+            blocks, first = np.unique(block[order], return_index=True)
+            split = lambda values: [part.tobytes() for part in np.split(values[order], first[1:])]
+            yield {"block": blocks, "asked": split(place.astype("<i4")), "n": split(n[pieces.indices.to_numpy()])}
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for row in batch.to_pylist():
-                tokens_of = np.zeros(len(row["known"] or []), np.int64)
-                for known in row["known"] or []:
-                    tokens_of[known["place"]] = known["n"]
-                entries = tokens_of[np.frombuffer(row["places"], "u4")] * np.frombuffer(row["times"], "u4")
-                before = np.concatenate([[0], np.cumsum(entries)])[[0, *row["ends"]]]
-                n_tokens = np.diff(before)
+                asked, n = (np.frombuffer(b"".join([a[c] for a in row["answers"] or []]), "<i4") for c in ("asked", "n"))
+                tokens_of, entries = np.zeros(len(asked), np.int64), row["ends"][-1]
+                tokens_of[asked] = n
+                counts = tokens_of[np.cumsum(unpacked(row["places"], entries))] * unpacked(row["times"], entries)
+                n_tokens = np.diff(np.concatenate([[0], np.cumsum(counts)])[[0, *row["ends"]]])
                 yield {"doc_id": row["doc_ids"], "n_bytes": row["n_bytes"], "n_tokens": n_tokens, "over_limit": n_tokens > limit}
 
     blocks = save_rows(pre_token_blocks(documents, special))
-    asked = blocks.select("block", F.posexplode("pieces").alias("place", "piece"))
-    counted = map_columns(asked.select("piece").distinct(), count, "piece string, n int")
-    known = asked.join(counted, "piece").groupBy("block").agg(F.collect_list(F.struct("place", "n")).alias("known"))
-    rows = blocks.drop("pieces").join(known, "block", "left")  # a block of empty texts asks for nothing
+    asked = blocks.select("block", F.posexplode("pieces").alias("place", "piece")).repartition("piece").sortWithinPartitions("piece")
+    answered = map_batches(asked, answers, "block bigint, asked binary, n binary").groupBy("block").agg(F.collect_list(F.struct("asked", "n")).alias("answers"))
+    rows = blocks.drop("pieces").join(answered, "block", "left")  # a block of empty texts asks for nothing
     return map_batches(rows, sums, "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean")

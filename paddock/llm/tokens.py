@@ -37,7 +37,7 @@ FIRST_UNSTABLE = "\u0250"
 #: Distinct pre-tokens that a worker remembers, about 200 bytes each.
 PIECES_KEPT = 1_200_000
 #: (document, pre-token) entries that a worker gathers in one block, of 8 bytes each.
-BLOCK_ENTRIES = 1 << 20
+BLOCK_ENTRIES = 1 << 21
 #: Positions within a piece fit below this shift in a queue entry; the merge rank stands above.
 POSITION_BITS = 40
 

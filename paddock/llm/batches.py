@@ -39,6 +39,7 @@ def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(small_batches(batches)):
             yield pa.RecordBatch.from_arrays([as_array(columns[f.name], f.type) for f in fields], schema=fields)
+        pa.default_memory_pool().release_unused()  # Spark keeps the process for later tasks
 
     return df.mapInArrow(run, schema)
 

@@ -5,13 +5,17 @@ Sorting all suffixes of a corpus would move many times its size, so suffixes are
 needs an anchor that occurs twice. Neighbouring windows with one anchor form a string; strings that occur twice are repeated as a
 whole, and the few that share only their anchor with others have their suffixes sorted, group by group. The sort
 is a merge sort that compares suffixes by binary search over prefix hashes, and the bytes of equal neighbours are compared
-to rule out hash collisions.
+to rule out hash collisions. Where an anchor is so common that its group is too large to sort in one task, longer anchors
+split the group until its parts are small enough.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +27,22 @@ from paddock.llm.batches import map_batches, numbered_rows, numbered_texts
 from paddock.llm.rolling import mixed, prefix_hashes, span_hashes
 from paddock.session import save_rows
 
-#: Low bits of a hash that give way to its place in the text.
+#: Low bits of a hash that give way to its place in the stretch.
 PLACE = np.uint64((1 << 24) - 1)
-#: Groups with more strings are compared by window hashes, spread over all tasks, and not in one task.
+#: Windows of a text that are hashed at once, so that memory does not grow with the text.
+STRETCH = 1 << 18
+#: Strings whose suffixes are sorted in one task. Longer anchors split larger groups.
 SORTED_TOGETHER = 2000
 
 
-def window_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+def window_strings(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
     """For each run of windows with one anchor: first window, number of windows, hash of the anchor, two hashes of all their bytes."""
     if len(data) < length:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.uint64, np.uint64, np.uint64))
-    prefixes, anchor = prefix_hashes(data), max(1, length // 2)
+    prefixes = prefix_hashes(data)
     starts = np.arange(len(data) - anchor + 1)
     hashes = mixed(span_hashes(prefixes, starts, starts + anchor))
-    least = hashes & ~PLACE | starts.astype(np.uint64) & PLACE  # the leftmost of equal stretches counts
+    least = hashes & ~PLACE | starts.astype(np.uint64)  # the leftmost of equal stretches counts
     span, width = 1, length - anchor + 1
     while span * 2 <= width:
         least, span = np.minimum(least[:-span], least[span:]), span * 2
@@ -44,9 +50,7 @@ def window_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         least = np.minimum(least[: span - width], least[width - span :])
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     last = np.concatenate([first[1:], [len(least)]]) - 1
-    near = starts[first] & ~int(PLACE)  # places are kept modulo the mask
-    at = near + (least[first] & PLACE).astype(np.int64)
-    at = np.where(at < first, at + int(PLACE) + 1, at)
+    at = (least[first] & PLACE).astype(np.int64)
     return first, last - first + 1, hashes[at], mixed(span_hashes(prefixes, first, last + length)), digests(data, first, last + length)
 
 
@@ -135,81 +139,75 @@ def repeated_ends(strings: list[bytes], length: int) -> list[tuple[int, int] | N
     return found
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """``row, start, stop``: stretches of bytes, possibly overlapping, that are covered by repeated windows."""
+def anchored_strings(texts: DataFrame, length: int, anchor: int) -> DataFrame:
+    """``row, start, windows, anchor, string, digest``: the strings of whole texts, or of their ``places`` where there is such a column."""
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            columns: dict[str, list] = {name: [] for name in ("row", "start", "windows", "anchor", "string", "digest")}
-            for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist()):
-                first, number, *hashes = window_strings(np.frombuffer(text.encode(), np.uint8), length)
-                for name, values in zip(columns, (np.full(len(first), row), first, number, *(h.view(np.int64) for h in hashes))):
-                    columns[name].append(values)
-            yield {name: np.concatenate([np.zeros(0, np.int64), *values]) for name, values in columns.items()}
-
-    found = save_rows(map_batches(texts, strings, "row bigint, start int, windows int, anchor bigint, string bigint, digest bigint"))
-    differ = (F.min("string") != F.max("string")) | (F.min("digest") != F.max("digest"))
-    repeated = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), differ.alias("is_mixed")).filter("n > 1")
-    shared = save_rows(found.join(repeated.select("anchor", "is_mixed"), "anchor"))
-    kinds = shared.groupBy("anchor", "string", "digest", "is_mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows")).alias("one"))
-    whole = kinds.filter("n > 1").select("anchor", "string", "digest", F.lit(0).alias("first"), F.lit(None).cast("int").alias("last"))
-    members = kinds.filter("is_mixed").groupBy("anchor").agg(F.count(F.lit(1)).alias("members"))
-    compared = kinds.join(members, "anchor").select("anchor", "string", "digest", "n", "members", "one.*")
-    ends = save_rows(compared_ends(save_rows(string_bytes(texts, compared, length)), length))
-    parts = whole.unionByName(ends)
-    last = F.coalesce("last", F.col("windows") - 1)
-    return shared.join(parts, ["anchor", "string", "digest"]).select("row", (F.col("start") + F.col("first")).alias("start"), (F.col("start") + last + length).alias("stop"))
-
-
-def string_bytes(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
-    """``anchor, string, digest, n, members, bytes`` of strings named by row and place."""
+            columns: dict[str, list] = {name: [np.zeros(0, np.int64)] for name in ("row", "start", "windows", "anchor", "string", "digest")}
+            for row in batch.to_pylist():
+                data = np.frombuffer(row["text"].encode(), np.uint8)
+                for place in row.get("places") or [{"start": 0, "windows": len(data) - length + 1}]:
+                    end = place["start"] + place["windows"]
+                    for start in range(place["start"], end, STRETCH):
+                        first, number, *hashes = window_strings(data[start : min(start + STRETCH, end) + length - 1], length, anchor)
+                        for name, values in zip(columns, (np.full(len(first), row["row"]), first + start, number, *(h.view(np.int64) for h in hashes))):
+                            columns[name].append(values)
+            yield {name: np.concatenate(values) for name, values in columns.items()}
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            rows = []
-            for text, places in zip(batch.column("text").to_pylist(), batch.column("places").to_pylist()):
-                data = text.encode()
-                rows += [(p["anchor"], p["string"], p["digest"], p["n"], p["members"], data[p["start"] : p["start"] + p["windows"] + length - 1]) for p in places]
-            yield dict(zip(("anchor", "string", "digest", "n", "members", "bytes"), zip(*rows) if rows else [[]] * 6))
+    return map_batches(texts, strings, "row bigint, start int, windows int, anchor bigint, string bigint, digest bigint")
 
-    places = wanted.groupBy("row").agg(F.collect_list(F.struct("anchor", "string", "digest", "n", "members", "start", "windows")).alias("places"))
-    return map_batches(texts.join(places, "row").select("text", "places"), cut, "anchor bigint, string bigint, digest bigint, n bigint, members bigint, bytes binary")
 
+def with_places(texts: DataFrame, strings: DataFrame) -> DataFrame:
+    """``row, text, places`` of the texts that hold some of the ``strings``."""
+    places = strings.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))
+    return texts.join(places, "row")
 
-def compared_ends(strings: DataFrame, length: int) -> DataFrame:
-    """``anchor, string, digest, first, last``: the outermost repeated windows of strings that occur once."""
 
-    def by_sorting(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        group: list[dict] = []
+def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``row, start, stop``: stretches of bytes, possibly overlapping, that are covered by repeated windows.
 
-        def ends() -> dict:
-            found = [(s["anchor"], s["string"], s["digest"], *e) for s, e in zip(group, repeated_ends([s["bytes"] for s in group], length)) if e and s["n"] == 1]
-            return dict(zip(("anchor", "string", "digest", "first", "last"), zip(*found) if found else [[]] * 5))
+    Of strings that occur several times, one stands for all in the further comparison, as each is repeated as a whole.
+    """
+    anchor, found, spans = max(1, length // 2), texts, []
+    differ = (F.min("string") != F.max("string")) | (F.min("digest") != F.max("digest"))
+    while True:
+        strings = save_rows(anchored_strings(found, length, anchor))
+        # grouped sides are stored before their joins, so that Spark can split the rows of a common anchor
+        twice = save_rows(strings.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), differ.alias("is_mixed")).filter("n > 1").drop("n"))
+        shared = save_rows(strings.join(twice, "anchor"))
+        kinds = save_rows(shared.groupBy("anchor", "string", "digest", "is_mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows")).alias("one")))
+        whole = shared.join(kinds.filter("n > 1").select("anchor", "string", "digest"), ["anchor", "string", "digest"])
+        spans.append(whole.select("row", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop")))
+        compared = kinds.filter("is_mixed").select("anchor", "one.*")
+        large = save_rows(compared.groupBy("anchor").count().filter(F.col("count") > SORTED_TOGETHER).select("anchor"))
+        spans.append(sorted_spans(with_places(texts, compared.join(large, "anchor", "left_anti")), length))
+        if anchor == length or large.isEmpty():  # strings with a whole window as anchor are equal or have nothing in common
+            return reduce(DataFrame.unionByName, spans)
+        found, anchor = with_places(texts, compared.join(large, "anchor", "left_semi")), length - (length - anchor) // 8
+
+
+def sorted_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``row, start, stop``: from the first to the last repeated window of each string, found by sorting the suffixes of each anchor's strings."""
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
+            rows = []
             for row in batch.to_pylist():
-                if group and row["anchor"] != group[0]["anchor"]:
-                    yield ends()
-                    group = []
-                group.append(row)
-        if group:
-            yield ends()
-
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                data = np.frombuffer(row["bytes"], np.uint8)
-                at = np.arange(len(data) - length + 1)
-                hashes = span_hashes(prefix_hashes(data), at, at + length).view(np.int64)
-                same = {name: np.full(len(at), row[name]) for name in ("anchor", "string", "digest", "n")}
-                yield same | {"at": at, "hash": hashes, "second": digests(data, at, at + length).view(np.int64)}
-
-    schema = "anchor bigint, string bigint, digest bigint, first int, last int"
-    few = strings.filter(F.col("members") <= SORTED_TOGETHER).repartition("anchor").sortWithinPartitions("anchor")
-    many = map_batches(strings.filter(F.col("members") > SORTED_TOGETHER), windows, "anchor bigint, string bigint, digest bigint, n bigint, at int, hash bigint, second bigint")
-    twice = many.groupBy("hash", "second").agg(F.count(F.lit(1)).alias("times")).filter("times > 1")
-    spread = many.filter("n = 1").join(twice, ["hash", "second"]).groupBy("anchor", "string", "digest").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    return map_batches(few, by_sorting, schema).unionByName(spread)
+                data = row["text"].encode()
+                rows += [(p["anchor"], row["row"], p["start"], data[p["start"] : p["start"] + p["windows"] + length - 1]) for p in row["places"]]
+            yield dict(zip(("anchor", "row", "start", "bytes"), zip(*rows) if rows else [[]] * 4))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, group in groupby(rows, itemgetter("anchor")):
+            strings = list(group)
+            ends = repeated_ends([s["bytes"] for s in strings], length)
+            found = [(s["row"], s["start"] + e[0], s["start"] + e[1] + length) for s, e in zip(strings, ends) if e]
+            yield dict(zip(("row", "start", "stop"), zip(*found) if found else [[]] * 3))
+
+    strings = map_batches(texts, cut, "anchor bigint, row bigint, start int, bytes binary")
+    return map_batches(strings.repartition("anchor").sortWithinPartitions("anchor"), compare, "row bigint, start int, stop int")
 
 
 def merged_spans(spans: list[dict] | None) -> list[tuple[int, int]]:

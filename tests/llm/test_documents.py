@@ -80,9 +80,11 @@ def test_files_split_anew_between_readings(spark, tmp_path, monkeypatch):
     assert cut == {i: "" if i % 18 < 6 else t for i, t in rows}
 
 
-@pytest.mark.parametrize("together", [2000, 1])
-def test_repeated_text_equals_all_windows(documents, monkeypatch, together):
+@pytest.mark.parametrize("together, stretch", [(2000, 1 << 18), (3, 1 << 18), (1, 150)])
+def test_repeated_text_equals_all_windows(documents, monkeypatch, together, stretch):
+    """Also where longer anchors split the groups, and texts are read in several stretches."""
     monkeypatch.setattr(repeated_text, "SORTED_TOGETHER", together)
+    monkeypatch.setattr(repeated_text, "STRETCH", stretch)
     rows, length = [(i, (t or "").encode()) for i, t, _ in documents.collect()], 100
     times = Counter(t[k : k + length] for _, t in rows for k in range(len(t) - length + 1))
     wanted = {}
@@ -101,8 +103,8 @@ def test_strings_with_colliding_hashes_stay_apart(spark, monkeypatch):
     passage = prose(rng, 40)
     rows = [(i, f"{prose(rng, 40)}{a}{passage}{b}{prose(rng, 40)}") for i, (a, b) in enumerate(["12", "34"])]
 
-    def colliding(data, length):
-        first, number, anchor, string, *rest = plain(data, length)
+    def colliding(*args):
+        first, number, anchor, string, *rest = plain(*args)
         return first, number, anchor, string * 0, *rest
 
     monkeypatch.setattr(repeated_text, "window_strings", colliding)

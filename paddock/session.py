@@ -6,6 +6,8 @@ import os
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -120,3 +122,16 @@ def save_rows(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/rows-{new_run_id()}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_rows(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``save_rows``, but the table is removed when the block ends: whatever reads it has to be stored within the block."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/rows-{new_run_id()}"
+    df.write.parquet(path)  # fails if the folder exists, so only this call's own folder is ever removed
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

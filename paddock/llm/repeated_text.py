@@ -25,7 +25,7 @@ from xxhash import xxh64_intdigest
 
 from paddock.llm.batches import map_batches, numbered_rows, numbered_texts
 from paddock.llm.rolling import mixed, prefix_hashes, span_hashes
-from paddock.session import save_rows
+from paddock.session import save_rows, temporary_rows
 
 #: Low bits of a hash that give way to its place in the stretch.
 PLACE = np.uint64((1 << 24) - 1)
@@ -170,21 +170,21 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     Of strings that occur several times, one stands for all in the further comparison, as each is repeated as a whole.
     """
     anchor, found, spans = max(1, length // 2), texts, []
-    differ = (F.min("string") != F.max("string")) | (F.min("digest") != F.max("digest"))
     while True:
-        strings = save_rows(anchored_strings(found, length, anchor))
         # grouped sides are stored before their joins, so that Spark can split the rows of a common anchor
-        twice = save_rows(strings.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), differ.alias("is_mixed")).filter("n > 1").drop("n"))
-        shared = save_rows(strings.join(twice, "anchor"))
-        kinds = save_rows(shared.groupBy("anchor", "string", "digest", "is_mixed").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows")).alias("one")))
+        with temporary_rows(anchored_strings(found, length, anchor)) as strings:
+            twice = save_rows(strings.groupBy("anchor").count().filter("count > 1").select("anchor"))
+            shared = save_rows(strings.join(twice, "anchor"))
+        kinds = save_rows(shared.groupBy("anchor", "string", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows")).alias("one")))
         whole = shared.join(kinds.filter("n > 1").select("anchor", "string", "digest"), ["anchor", "string", "digest"])
         spans.append(whole.select("row", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop")))
-        compared = kinds.filter("is_mixed").select("anchor", "one.*")
-        large = save_rows(compared.groupBy("anchor").count().filter(F.col("count") > SORTED_TOGETHER).select("anchor"))
-        spans.append(sorted_spans(with_places(texts, compared.join(large, "anchor", "left_anti")), length))
-        if anchor == length or large.isEmpty():  # strings with a whole window as anchor are equal or have nothing in common
+        groups = save_rows(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
+        compared = kinds.select("anchor", "one.*").join(groups, "anchor")
+        is_large = F.col("members") > SORTED_TOGETHER
+        spans.append(sorted_spans(with_places(texts, compared.filter(~is_large)), length))
+        if anchor == length or groups.filter(is_large).isEmpty():  # strings with a whole window as anchor are equal or have nothing in common
             return reduce(DataFrame.unionByName, spans)
-        found, anchor = with_places(texts, compared.join(large, "anchor", "left_semi")), length - (length - anchor) // 8
+        found, anchor = with_places(texts, compared.filter(is_large)), length - (length - anchor) // 8
 
 
 def sorted_spans(texts: DataFrame, length: int) -> DataFrame:

@@ -139,29 +139,38 @@ def repeated_ends(strings: list[bytes], length: int) -> list[tuple[int, int] | N
     return found
 
 
-def anchored_strings(texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """``row, start, windows, anchor, string, digest``: the strings of whole texts, or of their ``places`` where there is such a column."""
+def anchored_strings(pieces: DataFrame, length: int, anchor: int) -> DataFrame:
+    """``row, piece, start, windows, anchor, string, digest``: the strings of ``pieces``, which are bytes (``data``) from place ``piece`` of a text on."""
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            columns: dict[str, list] = {name: [np.zeros(0, np.int64)] for name in ("row", "start", "windows", "anchor", "string", "digest")}
+            columns: dict[str, list] = {name: [np.zeros(0, np.int64)] for name in ("row", "piece", "start", "windows", "anchor", "string", "digest")}
             for row in batch.to_pylist():
-                data = np.frombuffer(row["text"].encode(), np.uint8)
-                for place in row.get("places") or [{"start": 0, "windows": len(data) - length + 1}]:
-                    end = place["start"] + place["windows"]
-                    for start in range(place["start"], end, STRETCH):
-                        first, number, *hashes = window_strings(data[start : min(start + STRETCH, end) + length - 1], length, anchor)
-                        for name, values in zip(columns, (np.full(len(first), row["row"]), first + start, number, *(h.view(np.int64) for h in hashes))):
-                            columns[name].append(values)
+                data = np.frombuffer(row["data"], np.uint8)
+                for start in range(0, len(data) - length + 1, STRETCH):
+                    first, number, *hashes = window_strings(data[start : start + STRETCH + length - 1], length, anchor)
+                    same = (np.full(len(first), row[name]) for name in ("row", "piece"))
+                    for name, values in zip(columns, (*same, first + start + row["piece"], number, *(h.view(np.int64) for h in hashes))):
+                        columns[name].append(values)
             yield {name: np.concatenate(values) for name, values in columns.items()}
 
-    return map_batches(texts, strings, "row bigint, start int, windows int, anchor bigint, string bigint, digest bigint")
+    return map_batches(pieces, strings, "row bigint, piece int, start int, windows int, anchor bigint, string bigint, digest bigint")
 
 
-def with_places(texts: DataFrame, strings: DataFrame) -> DataFrame:
-    """``row, text, places`` of the texts that hold some of the ``strings``."""
-    places = strings.groupBy("row").agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("places"))
-    return texts.join(places, "row")
+def cut_strings(pieces: DataFrame, strings: DataFrame, length: int) -> DataFrame:
+    """``anchor, members, row, piece, data``: the bytes of ``strings``, cut from their pieces, as pieces of their own."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                for p in row["places"]:
+                    at = p["start"] - row["piece"]
+                    rows.append((p["anchor"], p["members"], row["row"], p["start"], row["data"][at : at + p["windows"] + length - 1]))
+            yield dict(zip(("anchor", "members", "row", "piece", "data"), zip(*rows) if rows else [[]] * 5))
+
+    places = strings.groupBy("row", "piece").agg(F.collect_list(F.struct("anchor", "members", "start", "windows")).alias("places"))
+    return map_batches(pieces.join(places, ["row", "piece"]), cut, "anchor bigint, members bigint, row bigint, piece int, data binary")
 
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
@@ -169,45 +178,39 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     Of strings that occur several times, one stands for all in the further comparison, as each is repeated as a whole.
     """
-    anchor, found, spans = max(1, length // 2), texts, []
+    anchor, spans = max(1, length // 2), []
+    pieces = texts.select("row", F.lit(0).alias("piece"), F.col("text").cast("binary").alias("data"))
     while True:
         # grouped sides are stored before their joins, so that Spark can split the rows of a common anchor
-        with temporary_rows(anchored_strings(found, length, anchor)) as strings:
+        with temporary_rows(anchored_strings(pieces, length, anchor)) as strings:
             twice = save_rows(strings.groupBy("anchor").count().filter("count > 1").select("anchor"))
             shared = save_rows(strings.join(twice, "anchor"))
-        kinds = save_rows(shared.groupBy("anchor", "string", "digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "windows")).alias("one")))
+        one = F.min(F.struct("row", "piece", "start", "windows")).alias("one")
+        kinds = save_rows(shared.groupBy("anchor", "string", "digest").agg(F.count(F.lit(1)).alias("n"), one))
         whole = shared.join(kinds.filter("n > 1").select("anchor", "string", "digest"), ["anchor", "string", "digest"])
         spans.append(whole.select("row", "start", (F.col("start") + F.col("windows") + (length - 1)).alias("stop")))
         groups = save_rows(kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"))
-        compared = kinds.select("anchor", "one.*").join(groups, "anchor")
+        compared = save_rows(cut_strings(pieces, kinds.select("anchor", "one.*").join(groups, "anchor"), length))
         is_large = F.col("members") > SORTED_TOGETHER
-        spans.append(sorted_spans(with_places(texts, compared.filter(~is_large)), length))
+        spans.append(sorted_spans(compared.filter(~is_large), length))
         if anchor == length or groups.filter(is_large).isEmpty():  # strings with a whole window as anchor are equal or have nothing in common
             return reduce(DataFrame.unionByName, spans)
-        found, anchor = with_places(texts, compared.filter(is_large)), length - (length - anchor) // 8
+        pieces, anchor = compared.filter(is_large).select("row", "piece", "data"), length - (length - anchor) // 8
 
 
-def sorted_spans(texts: DataFrame, length: int) -> DataFrame:
+def sorted_spans(strings: DataFrame, length: int) -> DataFrame:
     """``row, start, stop``: from the first to the last repeated window of each string, found by sorting the suffixes of each anchor's strings."""
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                data = row["text"].encode()
-                rows += [(p["anchor"], row["row"], p["start"], data[p["start"] : p["start"] + p["windows"] + length - 1]) for p in row["places"]]
-            yield dict(zip(("anchor", "row", "start", "bytes"), zip(*rows) if rows else [[]] * 4))
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for _, group in groupby(rows, itemgetter("anchor")):
-            strings = list(group)
-            ends = repeated_ends([s["bytes"] for s in strings], length)
-            found = [(s["row"], s["start"] + e[0], s["start"] + e[1] + length) for s, e in zip(strings, ends) if e]
+            members = list(group)
+            ends = repeated_ends([m["data"] for m in members], length)
+            found = [(m["row"], m["piece"] + e[0], m["piece"] + e[1] + length) for m, e in zip(members, ends) if e]
             yield dict(zip(("row", "start", "stop"), zip(*found) if found else [[]] * 3))
 
-    strings = map_batches(texts, cut, "anchor bigint, row bigint, start int, bytes binary")
-    return map_batches(strings.repartition("anchor").sortWithinPartitions("anchor"), compare, "row bigint, start int, stop int")
+    ordered = strings.select("anchor", "row", "piece", "data").repartition("anchor").sortWithinPartitions("anchor")
+    return map_batches(ordered, compare, "row bigint, start int, stop int")
 
 
 def merged_spans(spans: list[dict] | None) -> list[tuple[int, int]]:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 
@@ -70,3 +72,11 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False):
     assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
     for x, y in zip(a, b):
         assert x == y, f"{x} != {y}"
+
+
+def planned(spark_df) -> str:
+    """The physical plan as Spark prints it."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        spark_df.explain()
+    return text.getvalue()

@@ -64,23 +64,39 @@ def driver_strength_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vote_ratings(save_rows(teammate_votes(results)))
 
 
+def sums_by_scale(seasons: DataFrame, scales: DataFrame) -> DataFrame:
+    """``year, driver_id, scale_id, points``: every driver's season under every scale.
+
+    ``seasons`` counts results (``year, driver_id, position, count``) and is partitioned by year and driver; the sums stay where they are.
+    """
+    return seasons.join(scales.select("scale_id", F.inline("scale")), "position").groupBy("year", "driver_id", "scale_id").agg(
+        F.round(F.sum(F.col("count") * F.col("scale_points")), 2).alias("points")
+    )
+
+
 def champions_by_points_scale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Who would have won each season under the points scale of every season.
 
-    Results are first counted per driver, season and position, so only these counts meet the scales.
+    Results are first counted per driver, season and position, so only these counts meet the scales. Equal scales are
+    applied once. A driver's season stays in one partition while it is scored: only the highest sums leave it.
     """
     t = Tables(spark, sf_dir)
     rows = save_rows(current_results(t).join(t.feed_races.select("race_id", "year"), "race_id").groupBy("year", "driver_id", "position", "points").count())
     awarded = rows.filter("position IS NOT NULL").groupBy("year", "position", "points").agg(F.sum("count").alias("n"))
     usual = F.max(F.struct("n", "points"))["points"].alias("scale_points")
-    scales = awarded.groupBy(F.col("year").alias("scale_year"), "position").agg(usual)
-    sums = rows.filter("position IS NOT NULL").groupBy("year", "driver_id", "position").agg(F.sum("count").alias("n")).join(scales, "position")
-    sums = sums.groupBy("year", "scale_year", "driver_id").agg(F.round(F.sum(F.col("n") * F.col("scale_points")), 2).alias("points"))
-    most = F.max("points").over(Window.partitionBy("year", "scale_year"))
-    champions = sums.withColumn("_most", most).filter("points = _most AND points > 0").drop("_most")
-    real = rows.groupBy("year", "driver_id").agg(F.round(F.sum(F.col("points") * F.col("count")), 2).alias("_real"))
-    real = real.withColumn("actual_champion", F.col("_real") == F.max("_real").over(Window.partitionBy("year"))).drop("_real")
-    return champions.join(real, ["year", "driver_id"]).select("year", "scale_year", "driver_id", "points", "actual_champion")
+    awards = awarded.groupBy(F.col("year").alias("scale_year"), "position").agg(usual).filter("scale_points <> 0")
+    scales = awards.groupBy("scale_year").agg(F.sort_array(F.collect_list(F.struct("position", "scale_points"))).alias("scale"))
+    scales = save_rows(scales.groupBy("scale").agg(F.min("scale_year").alias("scale_id"), F.collect_list("scale_year").alias("scale_years")))
+
+    seasons = rows.repartition("year", "driver_id")
+    sums = sums_by_scale(seasons, scales)
+    most = save_rows(sums.groupBy("year", "scale_id").agg(F.max("points").alias("points")).filter("points > 0"))
+    champions = save_rows(sums.join(most, ["year", "scale_id", "points"]))
+    real = seasons.groupBy("year", "driver_id").agg(F.round(F.sum(F.col("points") * F.col("count")), 2).alias("_real"))
+    best = save_rows(real.groupBy("year").agg(F.max("_real").alias("_best")))
+    real = real.join(best, "year").select("year", "driver_id", (F.col("_real") == F.col("_best")).alias("actual_champion"))
+    named = champions.join(scales.select("scale_id", F.explode("scale_years").alias("scale_year")), "scale_id")
+    return named.join(real, ["year", "driver_id"]).select("year", "scale_year", "driver_id", "points", "actual_champion")
 
 
 CHAMPIONS_BY_POINTS_SCALE_SQL = """

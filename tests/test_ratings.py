@@ -1,8 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.plans import ratings, repairs
-from tests.oracle import assert_same_rows, duck
+from tests.oracle import assert_same_rows, duck, planned
 
 
 def exact_ratings(votes):
@@ -42,3 +43,11 @@ def test_no_votes_no_ratings(spark):
 def test_champions_match_sql(spark, odd_dir, small_dir):
     for folder in (odd_dir, small_dir):
         assert_same_rows(ratings.champions_by_points_scale(spark, folder), duck(folder, ratings.CHAMPIONS_BY_POINTS_SCALE_SQL))
+
+
+def test_sums_by_scale_are_not_shuffled(spark):
+    counts = spark.createDataFrame([(2000, 1, 1, 3), (2000, 1, 2, 1), (2000, 2, 2, 2)], "year int, driver_id bigint, position int, count bigint")
+    scales = spark.createDataFrame([(1990, [(1, 9.0), (2, 6.0)]), (1991, [(1, 10.0)])], "scale_id int, scale array<struct<position: int, scale_points: double>>")
+    sums = ratings.sums_by_scale(counts.repartition("year", "driver_id"), F.broadcast(scales))
+    assert planned(sums).count("Exchange hashpartitioning") == 1
+    assert {tuple(r) for r in sums.collect()} == {(2000, 1, 1990, 33.0), (2000, 2, 1990, 12.0), (2000, 1, 1991, 30.0)}

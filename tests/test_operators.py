@@ -4,8 +4,10 @@ from pyspark.sql import Row
 from pyspark.sql import types as T
 
 from paddock.operators.mutate import insert_select, insert_values
+from paddock.operators.relational import latest_versions
 from paddock.operators.repair import consolidate
 from paddock.sources.spec import TableSpec, register_views, source_load
+from tests.oracle import planned
 
 SCHEMA = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("name", T.StringType()), T.StructField("n", T.ShortType()),
@@ -65,3 +67,10 @@ def test_predicates_and_standardize(spark):
     assert sorted(r.t for r in standardize(df, "t", aliases).collect()) == ["", "Apex", "Borell", "Null", "apex  works"]
     pts = spark.createDataFrame([(19,), (0,), (25,), (15,)], "p int")
     assert [(r.rank, r.p) for r in ranked_ids(pts, "p", "rank").orderBy("rank").collect()] == [(1, 25), (2, 19), (3, 15), (4, 0)]
+
+
+def test_latest_versions_sort_after_the_shuffle_only(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (None, 3, "d")], "id long, version int, v string")
+    latest = latest_versions(rows, "id", "version")
+    assert "Sort" not in planned(latest).split("Exchange hashpartitioning")[-1]
+    assert sorted(r.v for r in latest.collect()) == ["b", "c", "d"]

@@ -74,3 +74,8 @@ def test_latest_versions_sort_after_the_shuffle_only(spark):
     latest = latest_versions(rows, "id", "version")
     assert "Sort" not in planned(latest).split("Exchange hashpartitioning")[-1]
     assert sorted(r.v for r in latest.collect()) == ["b", "c", "d"]
+
+
+def test_latest_versions_keep_their_partitions(spark):
+    latest = latest_versions(spark.range(1000).selectExpr("id", "1 AS version"), "id", "version")
+    assert latest.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))

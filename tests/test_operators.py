@@ -4,7 +4,7 @@ from pyspark.sql import Row
 from pyspark.sql import types as T
 
 from paddock.operators.mutate import insert_select, insert_values
-from paddock.operators.relational import latest_versions
+from paddock.operators.relational import latest_versions, spread
 from paddock.operators.repair import consolidate
 from paddock.sources.spec import TableSpec, register_views, source_load
 from tests.oracle import planned
@@ -79,3 +79,9 @@ def test_latest_versions_sort_after_the_shuffle_only(spark):
 def test_latest_versions_keep_their_partitions(spark):
     latest = latest_versions(spark.range(1000).selectExpr("id", "1 AS version"), "id", "version")
     assert latest.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_spread_rows_keep_their_partitions(spark):
+    """Joined and grouped by the same key, small partitions are not merged either."""
+    rows = spread(spark.range(1000), "id").join(spark.range(0, 1000, 2).hint("merge"), "id").distinct()
+    assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and rows.count() == 500

@@ -1,7 +1,10 @@
+import re
+
 import pytest
 
 from paddock.plans import seasons
-from tests.oracle import assert_same_rows, duck
+from paddock.sources.tables import SCHEMAS, Tables
+from tests.oracle import assert_same_rows, duck, planned
 
 NAMES = [
     "season_driver_standings", "season_team_standings", "points_running_totals", "driver_rolling_form",
@@ -50,3 +53,10 @@ def test_duplicates_with_nulls_and_near_copies(spark, tmp_path):
     spark.createDataFrame([base, base, near], SCHEMAS["feed_results"]).write.parquet(str(tmp_path / "feed_results.parquet"))
     got = [(r.result_id, r.copies) for r in seasons.exact_duplicate_rows(spark, str(tmp_path)).collect()]
     assert got == [(1, 2)]
+
+
+def test_results_meet_their_race_in_a_fixed_number_of_partitions(spark, tmp_path):
+    for table in ("feed_results", "feed_races"):
+        spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
+    plan = planned(seasons._rows(Tables(spark, str(tmp_path)), "race_id", "driver_id"))
+    assert re.search(r"hashpartitioning\(race_id#\d+L, 8\), REPARTITION_BY_NUM", plan)

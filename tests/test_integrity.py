@@ -3,7 +3,7 @@ from pyspark.sql import Row
 
 from paddock.operators import checks
 from paddock.plans import integrity
-from tests.oracle import assert_same_rows, duck
+from tests.oracle import assert_same_rows, duck, planned
 
 NAMES = [
     "check_primary_key", "check_unique_keys", "check_not_null", "orphan_results", "check_domain",
@@ -47,3 +47,11 @@ def test_disabled_rules_still_counted(spark, odd_dir):
     rep = {r.rule_name: r for r in integrity.constraint_report(spark, odd_dir, disabled=["domain"]).collect()}
     assert rep["domain"].enabled is False and rep["uk_results"].enabled is True
     assert rep["domain"].violations > 0
+
+
+def test_only_unknown_references_meet_the_rows(spark):
+    rows = spark.createDataFrame([(1, 7, 1), (1, 7, 1), (2, 8, None), (None, 9, 2), (3, None, 1)], "id long, a long, b long")
+    a, b = spark.createDataFrame([(8,), (8,), (None,)], "k long"), spark.createDataFrame([(1,)], "k long")
+    orphans = checks.orphan_references(rows, "id", [("a", a, "k"), ("b", b, "k")])
+    assert sorted(map(tuple, orphans.collect()), key=str) == [(1, "a", 7), (1, "a", 7), (None, "a", 9), (None, "b", 2)]
+    assert "LeftSemi" in planned(orphans) and "REBALANCE" in planned(orphans)

@@ -54,13 +54,21 @@ def reference_values(references: Sequence[tuple[str, DataFrame, str]]) -> DataFr
     )
 
 
+def held_references(child: DataFrame, key: str, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """(key, fk_column, fk_value) per non-NULL reference of ``child``."""
+    pairs = F.array(*[F.struct(F.lit(fk).alias("fk_column"), F.col(fk).alias("fk_value")) for fk, _, _ in references])
+    return child.select(key, F.inline(pairs)).filter(F.col("fk_value").isNotNull())
+
+
 def orphan_references(child: DataFrame, key: str, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
-    """(key, fk_column, fk_value) per unknown non-NULL reference: ``orphan_rows`` for several keys together.
+    """(key, fk_column, fk_value) per unknown non-NULL reference: ``orphan_rows`` for several keys in one pass over ``child``."""
+    held = held_references(child, key, references)
+    return held.join(reference_values(references), ["fk_column", "fk_value"], "left_anti").select(key, "fk_column", "fk_value")
 
-    Each value is looked up once, however many rows hold it. Only the unknown ones, mostly few, then meet the rows.
-    """
-    pairs = F.array(*[F.struct(F.lit(fk).alias("fk_column"), F.col(fk).alias("fk_value")) for fk, _, _ in references])
-    held = child.select(key, F.inline(pairs)).filter(F.col("fk_value").isNotNull())
+
+def stored_orphan_references(child: DataFrame, key: str, references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """``orphan_references`` of a stored table, which is read twice: each value is looked up once, then the unknown ones, mostly few, meet the rows."""
+    held = held_references(child, key, references)
     unknown = held.select("fk_column", "fk_value").distinct().join(reference_values(references), ["fk_column", "fk_value"], "left_anti")
     # after a shuffle of its own their size is known, so that few of them are broadcast and the rows need no sorting
     return held.join(unknown.hint("rebalance"), ["fk_column", "fk_value"], "left_semi").select(key, "fk_column", "fk_value")

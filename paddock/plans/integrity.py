@@ -402,7 +402,7 @@ def feed_violations(t: Tables) -> DataFrame:
         ("feed_races", "race_id", [("circuit_id", t.feed_circuits, "circuit_id")]),
     ]:
         rule = F.concat(F.lit("orphan_"), F.regexp_replace("fk_column", "_id$", ""))
-        parts.append(checks.orphan_references(getattr(t, table), key, references).select(
+        parts.append(checks.stored_orphan_references(getattr(t, table), key, references).select(
             F.lit(table).alias("table_name"), F.col(key).alias("record_id"), rule.alias("rule")
         ))
     for table, key, text in [

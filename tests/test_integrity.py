@@ -52,6 +52,6 @@ def test_disabled_rules_still_counted(spark, odd_dir):
 def test_only_unknown_references_meet_the_rows(spark):
     rows = spark.createDataFrame([(1, 7, 1), (1, 7, 1), (2, 8, None), (None, 9, 2), (3, None, 1)], "id long, a long, b long")
     a, b = spark.createDataFrame([(8,), (8,), (None,)], "k long"), spark.createDataFrame([(1,)], "k long")
-    orphans = checks.orphan_references(rows, "id", [("a", a, "k"), ("b", b, "k")])
+    orphans = checks.stored_orphan_references(rows, "id", [("a", a, "k"), ("b", b, "k")])
     assert sorted(map(tuple, orphans.collect()), key=str) == [(1, "a", 7), (1, "a", 7), (None, "a", 9), (None, "b", 2)]
     assert "LeftSemi" in planned(orphans) and "REBALANCE" in planned(orphans)

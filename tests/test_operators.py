@@ -3,6 +3,7 @@
 from pyspark.sql import Row
 from pyspark.sql import types as T
 
+from paddock.operators import relational
 from paddock.operators.mutate import insert_select, insert_values
 from paddock.operators.relational import latest_versions, spread
 from paddock.operators.repair import consolidate
@@ -85,3 +86,11 @@ def test_spread_rows_keep_their_partitions(spark):
     """Joined and grouped by the same key, small partitions are not merged either."""
     rows = spread(spark.range(1000), "id").join(spark.range(0, 1000, 2).hint("merge"), "id").distinct()
     assert rows.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions")) and rows.count() == 500
+
+
+def test_large_inputs_are_spread_over_more_partitions(spark, tmp_path, monkeypatch):
+    spark.range(1000).selectExpr("id", "1 AS version").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    monkeypatch.setattr(relational, "SPREAD_BYTES", relational.stored_bytes(rows) // 50)
+    latest = latest_versions(rows, "id", "version")
+    assert latest.rdd.getNumPartitions() >= 50 and latest.count() == 1000

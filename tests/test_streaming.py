@@ -2,8 +2,10 @@ import os
 import tempfile
 
 import duckdb
+from pyspark.sql import functions as F
 
-from paddock.sources.tables import Tables
+from paddock.operators import relational
+from paddock.sources.tables import SCHEMAS, Tables
 from paddock.streaming import results
 from paddock.plans.seasons import SEASON_DRIVER_STANDINGS_SQL
 from tests.oracle import assert_same_rows, duck
@@ -71,3 +73,15 @@ def test_compaction_folds_only_new_batches(spark, odd_dir):
                               f"{landing}/*.parquet", log.append)
         cur = log.compact(store)
     assert_same_rows(cur, duck(odd_dir, results.RESULTS_STREAM_UPSERT_SQL))
+
+
+def test_batches_are_spread_by_their_size(spark, tmp_path, monkeypatch):
+    # made-up results, of which only the ids matter
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["feed_results"].fields[1:]]
+    spark.range(1000).select(F.col("id").alias("result_id"), *empty).write.parquet(f"{tmp_path}/{results.FEED_FILE}")
+    folder, partitions = str(tmp_path), []
+    monkeypatch.setattr(relational, "SPREAD_BYTES", relational.stored_bytes(Tables(spark, folder).feed_results) // 20)
+    results.run_available(
+        results.feed_stream(spark, folder), "sizes", folder, lambda batch, _: partitions.append(relational.spread(batch, "result_id").rdd.getNumPartitions())
+    )
+    assert partitions and max(partitions) >= 20

@@ -1,3 +1,4 @@
+import datetime as dt
 import re
 
 import pytest
@@ -60,3 +61,16 @@ def test_results_meet_their_race_in_a_fixed_number_of_partitions(spark, tmp_path
         spark.createDataFrame([], SCHEMAS[table]).write.parquet(f"{tmp_path}/{table}.parquet")
     plan = planned(seasons._rows(Tables(spark, str(tmp_path)), "race_id", "driver_id"))
     assert re.search(r"hashpartitioning\(race_id#\d+L, 8\), REPARTITION_BY_NUM", plan)
+
+
+def test_running_totals_keep_their_partitions(spark, tmp_path):
+    # made-up results: one driver in three races of a season
+    rows = {
+        "feed_results": [{"result_id": i, "race_id": i, "driver_id": 1, "points": 2.0} for i in range(3)],
+        "feed_races": [{"race_id": i, "year": 2000, "date": dt.date(2000, 1, 1 + i)} for i in range(3)],
+    }
+    for name, values in rows.items():
+        spark.createDataFrame([tuple(v.get(c) for c in SCHEMAS[name].names) for v in values], SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    totals = seasons.points_running_totals(spark, str(tmp_path))
+    assert totals.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(r.running_points for r in totals.collect()) == [2.0, 4.0, 6.0]

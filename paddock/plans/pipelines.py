@@ -16,6 +16,7 @@ from paddock.operators.keys import dense_ids
 from paddock.plans import merging, reports
 from paddock.plans.dimensions import keyed_names, require_primary_key, unique_circuits
 from paddock.plans.feed import current_results, driver_names, points_scale
+from paddock.session import save_rows
 from paddock.sources.store import TableStore
 from paddock.sources.tables import Tables
 
@@ -171,15 +172,19 @@ EXTRACTS = {
     "race_schedule": reports.race_schedule,
     "results_detail": reports.results_detail,
 }
+#: Reports of current results, which can be given to them.
+OF_RESULTS = ["team_points", "driver_points", "results_detail"]
 
 
 def publish_report_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write each report as a delimited extract with a header, one folder per report, replacing earlier ones.
 
     All four extracts are committed together; the returned row counts are
-    taken from the extracts as read back.
+    taken from the extracts as read back.  Current results are found once and
+    stored for all reports of them.
     """
-    frames = {name: fn(spark, sf_dir) for name, fn in EXTRACTS.items()}
+    results = save_rows(current_results(Tables(spark, sf_dir)).select(*reports.DETAIL_COLUMNS))
+    frames = {name: fn(spark, sf_dir, *[results] * (name in OF_RESULTS)) for name, fn in EXTRACTS.items()}
     written = TableStore(spark).write_tables({f"extract_{n}": df for n, df in frames.items()}, fmt="csv")
     counts = [
         written[f"extract_{n}"].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("extract_name"), "row_count")

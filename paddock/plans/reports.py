@@ -29,10 +29,14 @@ _SCALE_SQL = """(SELECT CAST(row_number() OVER (ORDER BY points_awarded DESC, fi
   FROM points_sheet WHERE points_awarded <> 0)"""
 
 
-def _scored(t: Tables) -> DataFrame:
+#: What reports read of a current result, if it is given to them.
+DETAIL_COLUMNS = ["result_id", "driver_id", "race_id", "constructor_id", "grid", "position", "number", "position_order"]
+
+
+def _scored(t: Tables, results: DataFrame | None = None) -> DataFrame:
     """Current feed rows whose position earns points on the fixed scale, with the points."""
     scale = points_scale(t.points_sheet)
-    return current_results(t).join(scale, F.col("position") == F.col("position_id"), "inner")
+    return (current_results(t) if results is None else results).join(scale, F.col("position") == F.col("position_id"), "inner")
 
 
 def avg_start_by_track(spark: SparkSession, sf_dir: str, cutoff: str = "2019-01-01") -> DataFrame:
@@ -136,12 +140,12 @@ GROUP BY r.driver_id, d.driver_full_name
 """
 
 
-def team_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+def team_points(spark: SparkSession, sf_dir: str, results: DataFrame | None = None) -> DataFrame:
     """Total fixed-scale points per existing constructor over all seasons."""
     t = Tables(spark, sf_dir)
     teams = t.feed_constructors.select("constructor_id", F.col("name").alias("team_name"))
     return (
-        _scored(t).select("constructor_id", "finish_points").join(teams, "constructor_id")
+        _scored(t, results).select("constructor_id", "finish_points").join(teams, "constructor_id")
         .groupBy("constructor_id", "team_name")
         .agg(F.sum("finish_points").cast("bigint").alias("total"))
     )
@@ -155,11 +159,11 @@ GROUP BY r.constructor_id, c.name
 """
 
 
-def driver_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+def driver_points(spark: SparkSession, sf_dir: str, results: DataFrame | None = None) -> DataFrame:
     """Total fixed-scale points per existing driver and constructor."""
     t = Tables(spark, sf_dir)
     return (
-        _scored(t).select("driver_id", "constructor_id", "finish_points").join(driver_names(t), "driver_id")
+        _scored(t, results).select("driver_id", "constructor_id", "finish_points").join(driver_names(t), "driver_id")
         .groupBy("driver_id", "driver_full_name", "constructor_id")
         .agg(F.sum("finish_points").cast("bigint").alias("total"))
     )
@@ -199,14 +203,14 @@ def recent_schedule(spark: SparkSession, sf_dir: str, first_year: int = 2023) ->
 RECENT_SCHEDULE_SQL = RACE_SCHEDULE_SQL + " WHERE r.year >= 2023 ORDER BY race_day, race_id"
 
 
-def results_detail(spark: SparkSession, sf_dir: str) -> DataFrame:
+def results_detail(spark: SparkSession, sf_dir: str, results: DataFrame | None = None) -> DataFrame:
     """Every current entry with names, positions, team, year and country; year up, race id down."""
     t = Tables(spark, sf_dir)
     races = races_with_circuits(t).select("race_id", "year", F.col("circuit_country").alias("country"))
     teams = t.feed_constructors.select("constructor_id", F.col("name").alias("team_name"))
     return (
-        current_results(t)
-        .select("result_id", "driver_id", "race_id", "constructor_id", "grid", "position", "number", "position_order")
+        (current_results(t) if results is None else results)
+        .select(*DETAIL_COLUMNS)
         .join(races, "race_id")
         .join(driver_names(t), "driver_id")
         .join(teams, "constructor_id")

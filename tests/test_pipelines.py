@@ -23,6 +23,14 @@ def test_extracts_round_trip(spark, odd_dir):
     assert_same_rows(pipelines.publish_report_extracts(spark, odd_dir), duck(odd_dir, pipelines.PUBLISH_REPORT_EXTRACTS_SQL))
 
 
+def test_extracts_find_current_results_once(spark, small_dir, monkeypatch):
+    found = []
+    for module in (pipelines, pipelines.reports):
+        monkeypatch.setattr(module, "current_results", lambda t, find=module.current_results: found.append(t) or find(t))
+    pipelines.publish_report_extracts(spark, small_dir)
+    assert len(found) == 1
+
+
 def test_interrupted_run_leaves_no_table(spark):
     store = TableStore(spark)
     good = spark.range(3)
